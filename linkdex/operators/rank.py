@@ -36,6 +36,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from linkdex import session as S
@@ -88,9 +89,13 @@ def prepare_weights(
     per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("rows"))
     hot = S.hot_keys(per_src, "src", "rows", bucket_rows=bucket_rows)
     salted = S.salt_big_side(weights, "src", hot, spread=["dst"])
-    table = salted.repartition(p, "src", "salt").checkpoint(eager=True)
+    # Persisted, not checkpointed: a cached plan keeps its hash partitioning,
+    # which lets every round join without moving the edges.  Its lineage is
+    # short (a stored table), so a lost block is rebuilt cheaply.
+    table = salted.repartition(p, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    table.count()
     targets = weights.select(F.col("dst").alias("node")).distinct()
-    silent = nodes.join(targets, "node", "left_anti").checkpoint(eager=True)
+    silent = storage.materialize(spark, nodes.join(targets, "node", "left_anti"), "silent-nodes")
     return Weights(table=table, hot=hot, silent=silent, partitions=p)
 
 
@@ -167,6 +172,8 @@ def run_rounds(
             weights = problem.first if i == 1 else problem.later
             storage.write_table(propagate(ranks, weights, damping), path)
         ranks = storage.read_table(spark, path)
+    problem.first.table.unpersist()
+    problem.later.table.unpersist()
     return ranks
 
 

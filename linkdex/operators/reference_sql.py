@@ -96,8 +96,9 @@ c{i} AS MATERIALIZED (
 )
 
 
-def _q(select: str, extra: str = "") -> str:
-    return "WITH " + _BASE.strip() + extra + "\n" + select.strip()
+def _q(select: str, extra: str = "", source: str = "dump_lines", prefix: str = "") -> str:
+    base = _BASE.replace("FROM dump_lines GROUP BY", f"FROM {source} GROUP BY")
+    return "WITH " + prefix + base.strip() + extra + "\n" + select.strip()
 
 
 NON_BLANK_LINES = _q("SELECT dump_file, line_no, line FROM nb")
@@ -278,3 +279,65 @@ RANKING_ROUND_TRIP = _q(
        FROM c10""",
     _CLEAN_ROUNDS,
 )
+
+# --- loading ---------------------------------------------------------------------
+
+_REASON = r"""
+CASE WHEN line IS NULL OR NOT regexp_matches(line, '[^\x00-\x20]') THEN 'blank'
+     WHEN regexp_extract_all(line, '(?s)<title.*?>(.*?)</title>', 1)[1] IS NULL THEN 'no_title' END"""
+
+INGEST_DUMP_LINES = _q(
+    """SELECT dump_file, line_no, line, batch_at, regexp_extract_all(line, '(?s)<title.*?>(.*?)</title>', 1)[1] AS title
+       FROM corpus WHERE """
+    + _REASON
+    + " IS NULL"
+)
+LOAD_NEW_DUMP_FILES = INGEST_DUMP_LINES
+QUARANTINE_REPORT = (
+    "WITH keyed AS (SELECT dump_file, line_no, count(*) AS copies, any_value("
+    + _REASON
+    + """) AS reason FROM dump_lines GROUP BY dump_file, line_no)
+SELECT dump_file, reason, count(*)::BIGINT AS lines FROM keyed WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT dump_file, 'repeat', sum(copies - 1)::BIGINT FROM keyed GROUP BY dump_file HAVING sum(copies - 1) > 0"""
+)
+MANIFEST_RECONCILE = """
+WITH d AS (
+  SELECT dump_file, count(DISTINCT line_no) AS delivered, count(*) - count(DISTINCT line_no) AS repeats,
+         max(line_no) AS max_line_no
+  FROM dump_lines GROUP BY dump_file)
+SELECT coalesce(m.dump_file, d.dump_file) AS dump_file, m.lines_declared::BIGINT AS lines_declared,
+       coalesce(d.delivered, 0)::BIGINT AS lines_delivered, coalesce(d.repeats, 0)::BIGINT AS repeat_rows,
+       d.max_line_no::BIGINT AS max_line_no,
+       CASE WHEN m.dump_file IS NULL THEN 'unlisted'
+            WHEN coalesce(d.delivered, 0) = 0 THEN 'missing'
+            WHEN d.delivered < m.lines_declared THEN 'short'
+            WHEN d.delivered > m.lines_declared THEN 'over' ELSE 'ok' END AS status
+FROM dump_manifest m FULL OUTER JOIN d ON m.dump_file = d.dump_file"""
+UPSERT_LATEST_REVISIONS = _q(
+    """SELECT title, rev_id, rev_ts, dump_file, line_no, line FROM (
+         SELECT *, row_number() OVER (PARTITION BY title ORDER BY rev_ts DESC, rev_id DESC,
+                                      dump_file DESC, line_no DESC) AS rn
+         FROM (SELECT regexp_extract_all(line, '(?s)<title.*?>(.*?)</title>', 1)[1] AS title,
+                      TRY_CAST(nullif(regexp_replace(
+                        regexp_extract_all(line, '(?s)<revision>.*?<id>(.*?)</id>', 1)[1], '[^0-9]', '', 'g'), '')
+                        AS BIGINT) AS rev_id,
+                      TRY_CAST(regexp_extract_all(line, '(?s)<timestamp>(.*?)</timestamp>', 1)[1] AS TIMESTAMPTZ)
+                        AS rev_ts,
+                      dump_file, line_no, line
+               FROM nb)
+         WHERE title IS NOT NULL AND rev_id IS NOT NULL AND rev_ts IS NOT NULL)
+       WHERE rn = 1"""
+)
+APPROX_TERM_DF_QUANTILES_MAX = _q("SELECT max(df)::BIGINT AS df FROM idf")
+
+_SNAPSHOT_SOURCE = (
+    "snap AS (SELECT dump_file, line_no, line, NULL AS batch_at FROM (" + UPSERT_LATEST_REVISIONS + ")),\n"
+)
+LINK_RANK_SNAPSHOT = _q(
+    "SELECT node AS title, rank AS score FROM c10 ORDER BY rank DESC, node",
+    _CLEAN_ROUNDS,
+    source="snap",
+    prefix=_SNAPSHOT_SOURCE,
+)
+BUILD_INDEX_SNAPSHOT = _q("SELECT term, title, tfidf FROM idx", source="snap", prefix=_SNAPSHOT_SOURCE)

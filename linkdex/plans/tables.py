@@ -16,10 +16,12 @@ from linkdex import session as S
 from linkdex.operators import corpus as C
 from linkdex.operators import graph as G
 from linkdex.operators import index as I
+from linkdex.operators import ingest as IG
 from linkdex.operators import namespace as NS
 from linkdex.operators import rank as RK
 from linkdex.operators import ranking as R
 from linkdex.operators import search as Q
+from linkdex.operators import sketch as SK
 from linkdex.plans import jobs
 from linkdex.sources import dump, storage
 
@@ -320,3 +322,90 @@ def zero_hit_queries(spark, tables_dir):
 
 def query_word_hits(spark, tables_dir):
     return Q.query_word_hits(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
+
+
+# --- loading -------------------------------------------------------------------
+
+
+def _manifest(spark, tables_dir):
+    return dump.read_manifest(spark, f"{tables_dir}/dump_manifest.parquet")
+
+
+def ingest_dump_lines(spark, tables_dir):
+    """Ingest job: writes accepted and quarantined tables, returns accepted."""
+    out = jobs.scratch(spark, "ingest")
+    IG.ingest_job(spark, f"{tables_dir}/dump_lines.parquet", f"{out}/accepted", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/accepted").select(*IG.ACCEPTED_COLUMNS)
+
+
+def quarantine_report(spark, tables_dir):
+    return IG.quarantine_report(_lines(spark, tables_dir))
+
+
+def manifest_reconcile(spark, tables_dir):
+    return IG.manifest_reconcile(_manifest(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def load_new_dump_files(spark, tables_dir, state_dir: str | None = None, files_per_run: int | None = None):
+    """Incremental load until no delivered file is left unloaded.
+
+    Each run loads at most ``files_per_run`` new files (all of them when
+    None); the returned table is the accepted table after the last run.
+    """
+    state = state_dir or S.scratch_dir(spark, "incremental-load")
+    lines = _lines(spark, tables_dir)
+    while IG.load_new_dump_files(spark, lines, state, max_files=files_per_run):
+        pass
+    if not storage.exists(spark, f"{state}/accepted"):
+        return IG.accepted(IG.classify(lines.limit(0)))
+    return IG.read_loaded(spark, state, "accepted")
+
+
+def _snapshot(spark, tables_dir, delivery_groups: int = 3) -> DataFrame:
+    """Newest revision per title, merged from groups of delivery batches.
+
+    Whole delivery batches (rows sharing ``batch_at``) are merged group by
+    group, and the first group is merged a second time at the end: the
+    merge is order-free and idempotent, so the table equals a single merge.
+    """
+    lines = _lines(spark, tables_dir)
+    group = F.pmod(F.xxhash64("batch_at"), F.lit(delivery_groups))
+    snap_dir = S.scratch_dir(spark, "revisions")
+    order = list(range(delivery_groups)) + [0]
+    snap = None
+    for g in order:
+        snap = IG.upsert_batch(spark, lines.filter(group == g), snap_dir)
+    return snap
+
+
+def upsert_latest_revisions(spark, tables_dir):
+    return _snapshot(spark, tables_dir)
+
+
+def link_rank_snapshot(spark, tables_dir):
+    lines = IG.snapshot_lines(_snapshot(spark, tables_dir))
+    return R.sort_by_score(_ranking(RK.link_rank(spark, lines, "clean")))
+
+
+def build_index_snapshot(spark, tables_dir):
+    lines = IG.snapshot_lines(_snapshot(spark, tables_dir))
+    return I.build_index(lines)
+
+
+# --- sketches ------------------------------------------------------------------
+
+
+def approx_distinct_terms(spark, tables_dir):
+    return SK.approx_distinct_terms(_lines(spark, tables_dir))
+
+
+def approx_distinct_nodes(spark, tables_dir):
+    return SK.approx_distinct_nodes(_lines(spark, tables_dir))
+
+
+def approx_term_df_quantiles(spark, tables_dir):
+    return SK.approx_term_df_quantiles(_lines(spark, tables_dir))
+
+
+def approx_top_link_targets(spark, tables_dir):
+    return SK.approx_top_link_targets(_lines(spark, tables_dir))

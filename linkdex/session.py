@@ -74,7 +74,10 @@ def hot_keys(
     hot = counts.filter(F.col(rows) > budget).select(
         key, F.ceil(F.col(rows) / F.lit(budget)).cast("int").alias("buckets")
     )
-    return F.broadcast(hot)
+    # The list is bounded by max_hot rows; fixing it as a local table keeps
+    # every later round from re-running the aggregation behind it.
+    spark = counts.sparkSession
+    return F.broadcast(spark.createDataFrame(hot.collect(), hot.schema))
 
 
 def salt_big_side(df: DataFrame, key: str, hot: DataFrame, spread: list[str]) -> DataFrame:
