@@ -341,3 +341,8 @@ LINK_RANK_SNAPSHOT = _q(
     prefix=_SNAPSHOT_SOURCE,
 )
 BUILD_INDEX_SNAPSHOT = _q("SELECT term, title, tfidf FROM idx", source="snap", prefix=_SNAPSHOT_SOURCE)
+LINES_PER_BATCH_HOUR = _q(
+    """SELECT date_trunc('hour', batch_at) AS hour, count(*)::BIGINT AS lines,
+              sum(len(regexp_extract_all(line, '(?s)\\[\\[(.*?)\\]\\]', 1)))::BIGINT AS links
+       FROM nb GROUP BY 1"""
+)

@@ -24,6 +24,7 @@ from linkdex.operators import search as Q
 from linkdex.operators import sketch as SK
 from linkdex.plans import jobs
 from linkdex.sources import dump, storage
+from linkdex.streaming import jobs as ST
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,3 +410,69 @@ def approx_term_df_quantiles(spark, tables_dir):
 
 def approx_top_link_targets(spark, tables_dir):
     return SK.approx_top_link_targets(_lines(spark, tables_dir))
+
+
+# --- streams -------------------------------------------------------------------
+# Each job drains the table's files as a stream (one file per micro-batch),
+# then returns the result table it keeps.
+
+
+def _stream_dirs(spark, name):
+    base = S.scratch_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_ingest_dump_lines(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-ingest")
+    ST.stream_ingest(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_ingested(spark, out)
+
+
+def stream_count_documents(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-count")
+    ST.stream_count_documents(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_count(spark, out)
+
+
+def stream_term_frequency(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-tf")
+    ST.stream_term_frequency(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_term_frequency(spark, out)
+
+
+def stream_lines_per_batch_hour(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-hourly")
+    ST.stream_lines_per_batch_hour(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_lines_per_hour(spark, out)
+
+
+def stream_revisions_per_day_watermarked(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-daily")
+    ST.stream_revisions_per_day(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_revisions_per_day(spark, out)
+
+
+def stream_latest_revisions(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-revisions")
+    ST.stream_latest_revisions(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return IG.read_snapshot(spark, out)
+
+
+def stream_search_queries(spark, tables_dir):
+    index_dir = jobs.scratch(spark, "index")
+    jobs.build_index_job(spark, f"{tables_dir}/dump_lines.parquet", index_dir)
+    out, ck = _stream_dirs(spark, "stream-search")
+    ST.stream_search_queries(spark, f"{tables_dir}/search_queries.parquet", index_dir, out, ck, files_per_trigger=1)
+    return ST.read_search_answers(spark, out)
+
+
+def stream_link_rank_refresh(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-rank")
+    ST.stream_link_rank_refresh(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_latest_ranking(spark, out)
+
+
+def stream_index_refresh(spark, tables_dir):
+    out, ck = _stream_dirs(spark, "stream-index")
+    ST.stream_index_refresh(spark, f"{tables_dir}/dump_lines.parquet", out, ck, files_per_trigger=1)
+    return ST.read_latest_index(spark, out)
