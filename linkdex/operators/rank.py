@@ -54,7 +54,7 @@ class Weights:
     """Pre-aggregated, salted, co-partitioned weights of one round kind."""
 
     table: DataFrame  # src, salt, dst, w
-    hot: DataFrame  # src, buckets (broadcast)
+    hot: DataFrame | None  # src, buckets (broadcast); None when no source is hot
     silent: DataFrame  # node: nodes that receive no weight
     partitions: int
 
@@ -86,24 +86,37 @@ def prepare_weights(
 ) -> Weights:
     """Salt, partition and checkpoint a weight table; find its silent nodes."""
     p = S.shuffle_partitions(spark)
+    # Cache the pre-aggregated weights once: the hot-key check, the
+    # partitioned table and the silent-node set all read them.
+    weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
     per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("rows"))
     hot = S.hot_keys(per_src, "src", "rows", bucket_rows=bucket_rows)
-    salted = S.salt_big_side(weights, "src", hot, spread=["dst"])
+    # Without hot sources there is no salt column at all: a constant salt
+    # would be folded out of the join keys and break the co-partitioning.
+    keys = ["src", "salt"] if hot is not None else ["src"]
+    salted = S.salt_big_side(weights, "src", hot, spread=["dst"]) if hot is not None else weights
     # Persisted, not checkpointed: a cached plan keeps its hash partitioning,
     # which lets every round join without moving the edges.  Its lineage is
     # short (a stored table), so a lost block is rebuilt cheaply.
-    table = salted.repartition(p, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    table = salted.repartition(p, *keys).persist(StorageLevel.MEMORY_AND_DISK)
     table.count()
     targets = weights.select(F.col("dst").alias("node")).distinct()
     silent = storage.materialize(spark, nodes.join(targets, "node", "left_anti"), "silent-nodes")
+    weights.unpersist()
     return Weights(table=table, hot=hot, silent=silent, partitions=p)
 
 
 def propagate(ranks: DataFrame, weights: Weights, damping: float = DAMPING) -> DataFrame:
     """One round: every node's new rank from the ranks of its sources."""
-    r = S.salt_small_side(ranks.withColumnRenamed("node", "src"), "src", weights.hot)
-    r = r.repartition(weights.partitions, "src", "salt")
-    shares = weights.table.join(r, ["src", "salt"]).select(
+    r = ranks.withColumnRenamed("node", "src")
+    keys = ["src"]
+    if weights.hot is not None:
+        r = S.salt_small_side(r, "src", weights.hot)
+        keys = ["src", "salt"]
+    r = r.repartition(weights.partitions, *keys)
+    # Both sides are hash partitioned alike, so a shuffle-hash join built on
+    # the ranks needs no exchange and no sort of the edges.
+    shares = weights.table.join(r.hint("shuffle_hash"), keys).select(
         "dst", (F.col("rank") * F.col("w")).alias("share")
     )
     received = shares.groupBy("dst").agg(F.sum("share").alias("s"))
@@ -154,24 +167,33 @@ def run_rounds(
     state_dir: str,
     rounds: int = ROUNDS,
     damping: float = DAMPING,
+    keep_every: int = 1,
 ) -> DataFrame:
     """Run the loop, writing round i's ranks to ``state_dir/round=i``.
 
-    A round whose folder holds a committed table (its ``_SUCCESS`` marker) is
-    not recomputed, so a stopped run started again with the same folder
-    resumes after the last completed round.  A round cut short has no marker
-    and is redone whole (overwrite).  Returns the last round's ranks.
+    Rounds that are multiples of ``keep_every`` (and the last one) are
+    written as tables and read back, which cuts the lineage; the rounds in
+    between stay in one Spark job.  A kept round whose folder holds a
+    committed table (its ``_SUCCESS`` marker) is not recomputed, so a stopped
+    run started again with the same folder resumes after the last kept round;
+    a round cut short has no marker and is redone whole.  Returns the last
+    round's ranks.
     """
-    done = storage.committed(spark, f"{state_dir}/round=0")
-    if not done:
+    start = 0
+    for i in range(rounds, 0, -1):
+        if storage.committed(spark, f"{state_dir}/round={i}"):
+            start = i
+            break
+    if start == 0 and not storage.committed(spark, f"{state_dir}/round=0"):
         storage.write_table(problem.seed, f"{state_dir}/round=0")
-    ranks = storage.read_table(spark, f"{state_dir}/round=0")
-    for i in range(1, rounds + 1):
-        path = f"{state_dir}/round={i}"
-        if not storage.committed(spark, path):
-            weights = problem.first if i == 1 else problem.later
-            storage.write_table(propagate(ranks, weights, damping), path)
-        ranks = storage.read_table(spark, path)
+    ranks = storage.read_table(spark, f"{state_dir}/round={start}")
+    for i in range(start + 1, rounds + 1):
+        weights = problem.first if i == 1 else problem.later
+        ranks = propagate(ranks, weights, damping)
+        if i % keep_every == 0 or i == rounds:
+            path = f"{state_dir}/round={i}"
+            storage.write_table(ranks, path)
+            ranks = storage.read_table(spark, path)
     problem.first.table.unpersist()
     problem.later.table.unpersist()
     return ranks
@@ -199,16 +221,22 @@ def link_rank(
     rounds: int = ROUNDS,
     damping: float = DAMPING,
     bucket_rows: int = S.HOT_KEY_ROWS,
+    keep_every: int | None = None,
 ) -> DataFrame:
     """Every node's rank after ``rounds`` rounds: (node, rank).
 
     ``state_dir`` keeps the rounds; pass the folder of an earlier, stopped run
-    to resume it.  By default a fresh folder below the checkpoint root is used.
+    to resume it (every round is kept then, unless ``keep_every`` says
+    otherwise).  Without it, a fresh folder below the checkpoint root is used
+    and every fifth round is kept, which bounds the lineage a lost executor
+    has to replay.
     """
+    if keep_every is None:
+        keep_every = 1 if state_dir else 5
     state_dir = state_dir or S.scratch_dir(spark, f"rank-{dialect}")
     build = raw_problem if dialect == "raw" else clean_problem
     problem = build(spark, dump_lines, bucket_rows)
-    return run_rounds(spark, problem, state_dir, rounds, damping)
+    return run_rounds(spark, problem, state_dir, rounds, damping, keep_every)
 
 
 def init_ranks(spark: SparkSession, dump_lines: DataFrame, dialect: str = "raw") -> DataFrame:

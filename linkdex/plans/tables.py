@@ -168,7 +168,7 @@ def clean_ranks(spark, tables_dir) -> DataFrame:
 
 def link_rank_round_trace(spark, tables_dir):
     state = S.scratch_dir(spark, "rank-trace")
-    RK.link_rank(spark, _lines(spark, tables_dir), "raw", state_dir=state)
+    RK.link_rank(spark, _lines(spark, tables_dir), "raw", state_dir=state, keep_every=1)
     return RK.round_trace(spark, state)
 
 

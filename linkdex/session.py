@@ -60,30 +60,36 @@ def hot_keys(
     rows: str,
     bucket_rows: int = HOT_KEY_ROWS,
     max_hot: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+) -> DataFrame | None:
     """Keys whose row count exceeds a per-task budget, with a bucket count.
 
     ``counts`` holds one row per key and the number of rows the big side of a
     join has for it.  The budget is raised with the total so that at most
     ``max_hot`` keys qualify, which bounds the broadcast list exactly:
-    ``hot keys <= total / budget <= max_hot``.  Returns (key, buckets), hinted
-    for broadcast.
+    ``hot keys <= total / budget <= max_hot``.  Returns (key, buckets) hinted
+    for broadcast, or None when no key exceeds the budget (one aggregation
+    decides that, and the salting joins are then skipped).
     """
-    total = counts.agg(F.sum(rows)).first()[0] or 0
+    stats = counts.agg(F.sum(rows).alias("total"), F.max(rows).alias("top")).first()
+    total, top = stats["total"] or 0, stats["top"] or 0
     budget = max(bucket_rows, math.ceil(total / max_hot))
+    if top <= budget:
+        return None
     hot = counts.filter(F.col(rows) > budget).select(
         key, F.ceil(F.col(rows) / F.lit(budget)).cast("int").alias("buckets")
     )
     # The list is bounded by max_hot rows; fixing it as a local table keeps
-    # every later round from re-running the aggregation behind it.
+    # every later use from re-running the aggregation behind it.
     spark = counts.sparkSession
     return F.broadcast(spark.createDataFrame(hot.collect(), hot.schema))
 
 
-def salt_big_side(df: DataFrame, key: str, hot: DataFrame, spread: list[str]) -> DataFrame:
+def salt_big_side(df: DataFrame, key: str, hot: DataFrame | None, spread: list[str]) -> DataFrame:
     """Add ``salt``: 0 for ordinary keys, a hash of ``spread`` columns modulo the
     key's bucket count for hot keys.  The hot list is broadcast, so this adds
     no shuffle."""
+    if hot is None:
+        return df.withColumn("salt", F.lit(0))
     h = hot.withColumnRenamed(key, "__hot_key")
     out = df.join(h, df[key] == h["__hot_key"], "left")
     salt = F.when(
@@ -92,8 +98,10 @@ def salt_big_side(df: DataFrame, key: str, hot: DataFrame, spread: list[str]) ->
     return out.withColumn("salt", salt).drop("__hot_key", "buckets")
 
 
-def salt_small_side(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def salt_small_side(df: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
     """Replicate each hot key's row once per bucket; ordinary rows get salt 0."""
+    if hot is None:
+        return df.withColumn("salt", F.lit(0))
     h = hot.withColumnRenamed(key, "__hot_key")
     out = df.join(h, df[key] == h["__hot_key"], "left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
