@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from linkdex import session as S
 from linkdex.functions import text as T
 from linkdex.operators import corpus as C
+from linkdex.sources import storage
 
 
 def indexed_lines(dump_lines: DataFrame) -> DataFrame:
@@ -84,9 +85,16 @@ def tfidf_weights(tf: DataFrame, n: int, bucket_rows: int = S.HOT_KEY_ROWS) -> D
 
 
 def build_index(dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> DataFrame:
-    """The TF-IDF index of a dump: one (term, title, tfidf) per posting."""
+    """The TF-IDF index of a dump: one (term, title, tfidf) per posting.
+
+    The term-frequency table is written once below the checkpoint root: the
+    hot-term check, df and the final join all read it, so the bodies are
+    tokenized a single time.
+    """
+    spark = dump_lines.sparkSession
     n = C.count_documents(dump_lines).first()["n"]
-    return tfidf_weights(term_frequency(dump_lines), n, bucket_rows)
+    tf = storage.materialize(spark, term_frequency(dump_lines), "term-frequency")
+    return tfidf_weights(tf, n, bucket_rows)
 
 
 def posting_lists(tf: DataFrame, terms: list[str] | None = None) -> DataFrame:

@@ -59,8 +59,19 @@ NAMESPACES_SCHEMA = StructType(
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Dump lines: (dump_file, line_no, line, batch_at)."""
-    return spark.read.schema(DUMP_LINES_SCHEMA).parquet(path)
+    """Dump lines: (dump_file, line_no, line, batch_at).
+
+    When the files give fewer scan splits than the cluster has cores (a small
+    dump in one or two row groups), the lines are hash partitioned on the
+    line key right away, so the text parsing runs on every core.  The
+    exchange satisfies the later deduplication on the same key, so it adds no
+    shuffle; on large dumps with many splits nothing changes.
+    """
+    df = spark.read.schema(DUMP_LINES_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, "dump_file", "line_no")
+    return df
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

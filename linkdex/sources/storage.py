@@ -81,13 +81,18 @@ def write_index(index: DataFrame, path: str) -> None:
     most of the index through Parquet statistics.  Including the title in the
     range key splits a very common term over several files instead of one.
     """
-    (
-        index.select("term", "title", "tfidf")
-        .repartitionByRange("term", "title")
-        .sortWithinPartitions("term", "title")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    # Persisted so that the sampling pass of the range partitioner and the
+    # write read the same computed postings.
+    postings = index.select("term", "title", "tfidf").persist()
+    try:
+        (
+            postings.repartitionByRange("term", "title")
+            .sortWithinPartitions("term", "title")
+            .write.mode("overwrite")
+            .parquet(path)
+        )
+    finally:
+        postings.unpersist()
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
