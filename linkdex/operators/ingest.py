@@ -9,10 +9,13 @@ deduplicating shuffle carries each row once and nothing else.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkdex import session as S
 from linkdex.functions import text as T
 from linkdex.operators.corpus import LINE_KEY
 from linkdex.sources import dump, storage
@@ -123,28 +126,35 @@ def manifest_reconcile(manifest: DataFrame, dump_lines: DataFrame) -> DataFrame:
 
 def load_new_dump_files(
     spark: SparkSession, dump_lines: DataFrame, state_dir: str, max_files: int | None = None
-) -> list[str]:
-    """One run of an incremental load; returns the files it loaded.
-
-    Files already in the load log are skipped.  The new files' accepted and
-    quarantined lines are written as partitions of the two tables with
-    dynamic partition overwrite, then the files are appended to the log.  A
-    run stopped before logging is redone by the next run and overwrites the
-    same partitions, so a file is never doubled; the partitions of one run
-    are committed together by the write job.  ``max_files`` bounds one run.
+) -> int:
+    """One run of an incremental load; returns how many files it loaded.
+
+    Files already in the load log are skipped.  The run's file list is
+    written first as a small table under the state folder; the new files'
+    accepted and quarantined lines are then written as partitions of the two
+    tables with dynamic partition overwrite, and last the files are appended
+    to the log.  A run stopped before logging is redone by the next run and
+    overwrites the same partitions, so a file is never doubled; the
+    partitions of one run are committed together by the write job.
+    ``max_files`` bounds one run.  File lists stay DataFrames: nothing about
+    the files passes through the driver.
     """
     log_path = f"{state_dir}/loaded_files"
     delivered = dump_lines.select("dump_file").distinct()
-    if storage.committed(spark, log_path) or storage.exists(spark, log_path):
+    if storage.exists(spark, log_path):
         done = spark.read.schema("dump_file string, loaded_at timestamp").parquet(log_path)
         delivered = delivered.join(done, "dump_file", "left_anti")
-    todo = delivered.orderBy("dump_file")
+    todo = delivered
     if max_files is not None:
-        todo = todo.limit(max_files)
-    files = [r["dump_file"] for r in todo.collect()]
-    if not files:
-        return []
-    batch = classify(dump_lines.filter(F.col("dump_file").isin(files))).persist(StorageLevel.MEMORY_AND_DISK)
+        todo = todo.orderBy("dump_file").limit(max_files)
+    run_path = f"{state_dir}/runs/{uuid.uuid4().hex}"
+    todo.write.parquet(run_path)
+    files = spark.read.parquet(run_path)
+    count = files.count()
+    if count == 0:
+        return 0
+    batch = classify(dump_lines.join(S.broadcast_if_small(files), "dump_file", "left_semi"))
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for table, rows in (("accepted", accepted(batch)), ("quarantine", quarantined(batch))):
             (
@@ -156,11 +166,8 @@ def load_new_dump_files(
             )
     finally:
         batch.unpersist()
-    log = spark.createDataFrame([(f,) for f in files], "dump_file string").withColumn(
-        "loaded_at", F.current_timestamp()
-    )
-    log.write.mode("append").parquet(log_path)
-    return files
+    files.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    return count
 
 
 def read_loaded(spark: SparkSession, state_dir: str, table: str = "accepted") -> DataFrame:

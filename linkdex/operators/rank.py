@@ -245,14 +245,21 @@ def init_ranks(spark: SparkSession, dump_lines: DataFrame, dialect: str = "raw")
     return build(spark, dump_lines).seed
 
 
-def rank_contributions(spark: SparkSession, dump_lines: DataFrame) -> DataFrame:
-    """Round-1 share of every raw link occurrence: m(src) / (N * out_degree)."""
+def rank_contributions(
+    spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS
+) -> DataFrame:
+    """Round-1 share of every raw link occurrence: m(src) / (N * out_degree).
+
+    A title on very many lines has as many link occurrences; the join of
+    occurrences with m is salted on such titles.
+    """
     edges = G.link_edges(dump_lines)
     n = C.count_documents(dump_lines).first()["n"]
     m = C.adjacency_raw(dump_lines).groupBy(F.col("title").alias("src")).agg(
         F.count(F.lit(1)).alias("m")
     )
-    return edges.join(m, "src").select(
+    joined = S.skew_safe_join(edges, m, "src", bucket_rows=bucket_rows)
+    return joined.select(
         "dump_file",
         "line_no",
         "pos",

@@ -106,3 +106,28 @@ def salt_small_side(df: DataFrame, key: str, hot: DataFrame | None) -> DataFrame
     out = df.join(h, df[key] == h["__hot_key"], "left")
     salts = F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
     return out.withColumn("salt", F.explode(salts)).drop("__hot_key", "buckets")
+
+
+def skew_safe_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str,
+    how: str = "inner",
+    bucket_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``small`` on one key that may be hot on the big side.
+
+    The big side's rows per key are counted (partial aggregation, one small
+    job); keys above one task's budget are salted on the big side by a hash
+    of the whole row and replicated on the small side, so a key holding a
+    large share of the rows is spread over many tasks.  Each big row sees
+    exactly one copy of its matches, so inner, left, semi and anti joins keep
+    their meaning.
+    """
+    counts = big.groupBy(on).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = hot_keys(counts, on, "__rows", bucket_rows=bucket_rows)
+    if hot is None:
+        return big.join(small, on, how)
+    b = salt_big_side(big, on, hot, spread=big.columns)
+    s = salt_small_side(small, on, hot)
+    return b.join(s, [on, "salt"], how).drop("salt")

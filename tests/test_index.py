@@ -100,3 +100,16 @@ def test_salted_idf_join_is_exact(spark):
     plain = weights(I.build_index(lines_df(spark, CORPUS)))
     salted = weights(I.build_index(lines_df(spark, CORPUS), bucket_rows=1))
     assert salted == pytest.approx(plain, rel=1e-15)
+
+
+def test_salted_query_joins_are_exact(spark, index):
+    queries = spark.createDataFrame(
+        [(i, "dog" if i % 3 else "zebra fish") for i in range(40)] + [(99, "nothing here")],
+        "query_id bigint, query string",
+    )
+    plain = Q.batch_search(index, queries, k=2).collect()
+    salted = Q.batch_search(index, queries, k=2, bucket_rows=2).collect()
+    assert sorted(plain) == sorted(salted)
+    z_plain = Q.zero_hit_queries(index, queries).collect()
+    z_salted = Q.zero_hit_queries(index, queries, bucket_rows=2).collect()
+    assert sorted(z_plain) == sorted(z_salted) and [r.query_id for r in z_plain] == [99]

@@ -56,7 +56,8 @@ def test_manifest_status(spark):
 def test_incremental_load_survives_stop(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     state = S.scratch_dir(spark, "load")
-    assert IG.load_new_dump_files(spark, df, state, max_files=1) == ["f1"]
+    assert IG.load_new_dump_files(spark, df, state, max_files=1) == 1
+    assert {r.dump_file for r in IG.read_loaded(spark, state).collect()} == {"f1"}
     # A stopped run: f2's partitions written, but the run did not log them.
     stopped = S.scratch_dir(spark, "load-stopped")
     IG.load_new_dump_files(spark, df.filter("dump_file = 'f2'"), stopped)
@@ -65,7 +66,7 @@ def test_incremental_load_survives_stop(spark):
     )
     while IG.load_new_dump_files(spark, df, state, max_files=1):
         pass
-    assert IG.load_new_dump_files(spark, df, state) == []
+    assert IG.load_new_dump_files(spark, df, state) == 0
     full, _ = IG.ingest(df)
     assert_same_rows(IG.read_loaded(spark, state).collect(), full.collect())
 

@@ -143,3 +143,11 @@ def test_unique_titles_total_rank(spark):
     for i in (1, 3):
         total = sum(ranks(spark, lines, "raw", rounds=i).values())
         assert total == pytest.approx(n - (n - 1) * 0.85**i, rel=1e-12)
+
+
+def test_salted_contributions_are_exact(spark):
+    lines = [page("Sandbox", "[[A]] [[B]]")] * 1 + [page("Sandbox", f"[[T{i}]]") for i in range(30)] + CLOSED
+    df = lines_df(spark, lines)
+    plain = sorted(RK.rank_contributions(spark, df).collect())
+    salted = sorted(RK.rank_contributions(spark, df, bucket_rows=3).collect())
+    assert plain == salted and len(plain) == 36
