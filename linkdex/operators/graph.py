@@ -131,3 +131,24 @@ def dedupe_adjacency(adjacency: DataFrame) -> DataFrame:
     """One link list per title: the greatest, element-wise in code-point order
     with a list before its extensions (Spark's array ordering)."""
     return adjacency.groupBy("title").agg(F.max("links").alias("links"))
+
+
+# A redirect page's body starts with #REDIRECT (any case) and a link.
+REDIRECT = r"(?is)<text[^>]*>[\x00-\x20]*#REDIRECT[\x00-\x20]*\[\[(.*?)\]\]"
+
+
+def redirect_targets(dump_lines: DataFrame) -> DataFrame:
+    """Redirect pages with their target and the links that land on them.
+
+    One row per distinct (raw title, target) of a redirect line; ``in_links``
+    counts raw link occurrences whose target is the redirect's title -- links
+    that reach the page only through the redirect.
+    """
+    pairs = C.non_blank(dump_lines).select(
+        T.raw_title("line").alias("title"), T.first_match("line", REDIRECT).alias("target")
+    ).filter(F.col("title").isNotNull() & F.col("target").isNotNull()).distinct()
+    arriving = _edges(dump_lines).groupBy(F.col("dst").alias("title")).agg(
+        F.count(F.lit(1)).alias("in_links")
+    )
+    out = pairs.join(arriving, "title", "left")
+    return out.select("title", "target", F.coalesce("in_links", F.lit(0)).cast("long").alias("in_links"))

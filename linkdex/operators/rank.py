@@ -200,17 +200,36 @@ def run_rounds(
 
 
 def round_trace(spark: SparkSession, state_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """All rounds of a finished run: (round, node, rank); round 0 is the seed."""
-    parts = [
-        storage.read_table(spark, f"{state_dir}/round={i}").select(
-            F.lit(i).cast("int").alias("round"), "node", "rank"
-        )
-        for i in range(rounds + 1)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All rounds of a finished run: (round, node, rank); round 0 is the seed.
+
+    The ``round=<i>`` folders are read as one table partitioned by round.
+    """
+    df = spark.read.option("basePath", state_dir).parquet(f"{state_dir}/round=*")
+    return df.select(F.col("round").cast("int").alias("round"), "node", "rank").filter(
+        F.col("round") <= rounds
+    )
+
+
+def convergence(trace: DataFrame, rounds: int = ROUNDS, moved_at: float = 1e-6) -> DataFrame:
+    """Per round: nodes, rank total, L1 change from the round before and the
+    number of nodes that moved more than ``moved_at``.
+
+    A node missing from the previous round (round 0 seeds titles only)
+    counts as 0 there.  Keys (round, node) are unique on both sides of the
+    join, so it cannot skew.
+    """
+    prev = trace.filter(F.col("round") < rounds).select(
+        (F.col("round") + 1).alias("round"), "node", F.col("rank").alias("prev")
+    )
+    cur = trace.filter(F.col("round") > 0)
+    both = cur.join(prev, ["round", "node"], "full_outer")
+    delta = F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("prev", F.lit(0.0)))
+    return both.groupBy(F.col("round").cast("int").alias("round")).agg(
+        F.count("rank").cast("long").alias("nodes"),
+        F.sum("rank").alias("rank_total"),
+        F.sum(delta).alias("l1_change"),
+        F.count_if(delta > moved_at).cast("long").alias("moved"),
+    )
 
 
 def link_rank(

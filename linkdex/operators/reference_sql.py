@@ -346,3 +346,23 @@ LINES_PER_BATCH_HOUR = _q(
               sum(len(regexp_extract_all(line, '(?s)\\[\\[(.*?)\\]\\]', 1)))::BIGINT AS links
        FROM nb GROUP BY 1"""
 )
+
+LINK_RANK_CONVERGENCE = _q(
+    " UNION ALL ".join(
+        f"""SELECT {i}::INT AS round, count(c.rank)::BIGINT AS nodes, sum(c.rank) AS rank_total,
+       sum(abs(coalesce(c.rank, 0) - coalesce(p.rank, 0))) AS l1_change,
+       count(*) FILTER (WHERE abs(coalesce(c.rank, 0) - coalesce(p.rank, 0)) > 1e-6)::BIGINT AS moved
+FROM r{i} c FULL OUTER JOIN r{i - 1} p ON c.node = p.node"""
+        for i in range(1, 11)
+    ),
+    _RAW_ROUNDS,
+)
+REDIRECT_TARGETS = _q(
+    r"""SELECT r.title, r.target, coalesce(e.n, 0)::BIGINT AS in_links FROM (
+         SELECT DISTINCT regexp_extract_all(line, '(?s)<title.*?>(.*?)</title>', 1)[1] AS title,
+                regexp_extract_all(line, '(?is)<text[^>]*>[\x00-\x20]*#REDIRECT[\x00-\x20]*\[\[(.*?)\]\]', 1)[1]
+                  AS target
+         FROM nb) r
+       LEFT JOIN (SELECT dst, count(*) AS n FROM occ GROUP BY dst) e ON e.dst = r.title
+       WHERE r.title IS NOT NULL AND r.target IS NOT NULL"""
+)

@@ -172,6 +172,17 @@ def link_rank_round_trace(spark, tables_dir):
     return RK.round_trace(spark, state)
 
 
+def link_rank_convergence(spark, tables_dir):
+    """How far the raw ranks still move in each of the ten rounds."""
+    state = S.scratch_dir(spark, "rank-convergence")
+    RK.link_rank(spark, _lines(spark, tables_dir), "raw", state_dir=state, keep_every=1)
+    return RK.convergence(RK.round_trace(spark, state))
+
+
+def redirect_targets(spark, tables_dir):
+    return G.redirect_targets(_lines(spark, tables_dir))
+
+
 def link_rank_raw(spark, tables_dir):
     """Raw ranking job: writes the top-100 file and reads it back."""
     out = jobs.scratch(spark, "link-rank-raw")
