@@ -40,6 +40,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from linkdex import session as S
+from linkdex.functions import text as T
 from linkdex.operators import corpus as C
 from linkdex.operators import graph as G
 from linkdex.sources import storage
@@ -258,6 +259,14 @@ def link_rank(
     return run_rounds(spark, problem, state_dir, rounds, damping, keep_every)
 
 
+def require_titles(dump_lines: DataFrame) -> None:
+    """Raise when a non-blank line has no raw title (the strict mode of the
+    raw dialect, where such a line would otherwise be counted and dropped)."""
+    untitled = C.non_blank(dump_lines).filter(T.raw_title("line").isNull()).limit(1).count()
+    if untitled:
+        raise ValueError("a non-blank dump line has no <title>; run without strict to count and drop it")
+
+
 def init_ranks(spark: SparkSession, dump_lines: DataFrame, dialect: str = "raw") -> DataFrame:
     """Seed ranks: m/N per raw title, or 1/N per linked clean title."""
     build = raw_problem if dialect == "raw" else clean_problem

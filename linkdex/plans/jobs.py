@@ -37,9 +37,18 @@ def link_rank_raw_job(
     damping: float = RK.DAMPING,
     k: int = RK.TOP_K,
     state_dir: str | None = None,
+    input_format: str = "parquet",
+    strict: bool = False,
 ) -> None:
-    """Raw-dialect ranking: the k best nodes as 'title score' lines."""
-    lines = dump.read_dump_lines(spark, input_path)
+    """Raw-dialect ranking: the k best nodes as 'title score' lines.
+
+    ``input_format`` is ``parquet`` (a dump-lines table) or ``text`` (dump
+    files, one page per line).  With ``strict`` a non-blank line without a
+    title fails the job instead of being counted in N and dropped.
+    """
+    lines = dump.read_lines(spark, input_path, input_format)
+    if strict:
+        RK.require_titles(lines)
     ranks = RK.link_rank(spark, lines, "raw", state_dir=state_dir, rounds=rounds, damping=damping)
     if state_dir is not None and storage.committed(spark, f"{state_dir}/final"):
         return
@@ -57,9 +66,10 @@ def link_rank_clean_job(
     rounds: int = RK.ROUNDS,
     damping: float = RK.DAMPING,
     state_dir: str | None = None,
+    input_format: str = "parquet",
 ) -> None:
     """Clean-dialect ranking: every node as 'title<TAB>score' lines."""
-    lines = dump.read_dump_lines(spark, input_path)
+    lines = dump.read_lines(spark, input_path, input_format)
     ranks = RK.link_rank(spark, lines, "clean", state_dir=state_dir, rounds=rounds, damping=damping)
     if state_dir is not None and storage.committed(spark, f"{state_dir}/final"):
         return
@@ -70,9 +80,11 @@ def link_rank_clean_job(
         )
 
 
-def build_index_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+def build_index_job(
+    spark: SparkSession, input_path: str, output_path: str, input_format: str = "parquet"
+) -> None:
     """Build the TF-IDF index of the dump and store it, one posting per row."""
-    lines = dump.read_dump_lines(spark, input_path)
+    lines = dump.read_lines(spark, input_path, input_format)
     storage.write_index(I.build_index(lines), output_path)
 
 

@@ -7,6 +7,7 @@ retyped column fail at read time instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -96,3 +97,28 @@ def read_corpus(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     if isinstance(paths, str):
         paths = [p for p in (s.strip() for s in paths.split(",")) if p]
     return spark.read.text(paths).withColumnRenamed("value", "line")
+
+
+def read_text_dump(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Plain-text dump files in the dump-lines layout.
+
+    dump_file is the file's path and line_no its 1-based line number, so a
+    text dump goes through every job exactly like the table form; batch_at
+    is null.
+    """
+    from linkdex.sources.storage import numbered_lines
+
+    lines = numbered_lines(spark, paths)
+    return lines.select(
+        F.col("file").alias("dump_file"),
+        F.col("pos").alias("line_no"),
+        F.col("value").alias("line"),
+        F.lit(None).cast("timestamp").alias("batch_at"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The dump at ``path``: a dump-lines table (``parquet``) or text files (``text``)."""
+    if fmt == "text":
+        return read_text_dump(spark, path)
+    return read_dump_lines(spark, path)

@@ -149,17 +149,16 @@ def write_ranking(ranking: DataFrame, path: str, sep: str = "\t") -> None:
         ordered.unpersist()
 
 
-def read_ranking(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Read ranking lines back: (pos, title, score), pos 1 on the first line.
+def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as (file, pos, value): pos is the 1-based line number in its file.
 
-    The title is the text before the *last* separator, since titles may hold
-    spaces and tabs.  Positions are computed without a global window: each
-    split of the file counts its lines, a running sum over the (few) splits
-    gives offsets, and every line adds its place within its split.
+    Positions are computed without a global window: each split of a file
+    counts its lines, a running sum over the (few) splits of each file gives
+    offsets, and every line adds its place within its split.
     """
-    esc = sep.replace("\\", "\\\\")
-    pattern = rf"(?s)^(.*){esc}([^{esc}]*)$"
-    raw = spark.read.text(path).select(
+    if isinstance(paths, str):
+        paths = [p for p in (x.strip() for x in paths.split(",")) if p]
+    raw = spark.read.text(paths).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -168,20 +167,29 @@ def read_ranking(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     blocks = raw.groupBy("file", "block").agg(
         F.min("mid").alias("first"), F.count(F.lit(1)).alias("n")
     )
+    running = Window.partitionBy("file").orderBy("block")
     offsets = S.broadcast_if_small(
-        blocks.select(
-            "file",
-            "block",
-            "first",
-            (
-                F.sum("n").over(Window.orderBy("file", "block"))
-                - F.col("n")
-            ).alias("offset"),
-        )
+        blocks.select("file", "block", "first", (F.sum("n").over(running) - F.col("n")).alias("offset"))
     )
     lines = raw.join(offsets, ["file", "block"])
     return lines.select(
+        "file",
         (F.col("offset") + F.col("mid") - F.col("first") + 1).cast("long").alias("pos"),
+        "value",
+    )
+
+
+def read_ranking(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read ranking lines back: (pos, title, score), pos 1 on the first line.
+
+    The title is the text before the *last* separator, since titles may hold
+    spaces and tabs.
+    """
+    esc = sep.replace("\\", "\\\\")
+    pattern = rf"(?s)^(.*){esc}([^{esc}]*)$"
+    lines = numbered_lines(spark, path)
+    return lines.select(
+        "pos",
         F.regexp_extract("value", pattern, 1).alias("title"),
         F.regexp_extract("value", pattern, 2).cast("double").alias("score"),
     )

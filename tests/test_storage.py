@@ -63,3 +63,27 @@ def test_read_corpus_paths(spark):
     assert sorted(r.line for r in lines) == sorted(
         ["<title>A</title> [[B]]", "", " \t", "split", "line", "last", "é &amp; x"]
     )
+
+
+def test_text_dump_runs_the_rank_job(spark):
+    from linkdex.plans import jobs
+
+    base = S.scratch_dir(spark, "text-dump").removeprefix("file:")
+    os.makedirs(base)
+    with open(f"{base}/dump.txt", "w") as fh:
+        fh.write("<title>A</title>[[B]] [[C]]\n\n<title>B</title>[[C]]\n<title>C</title>[[A]]\n")
+    lines = dump.read_text_dump(spark, f"{base}/dump.txt").orderBy("line_no").collect()
+    assert [r.line_no for r in lines] == [1, 2, 3, 4]
+    out = S.scratch_dir(spark, "text-rank")
+    jobs.link_rank_raw_job(spark, f"{base}/dump.txt", out, input_format="text")
+    got = {r.title: r.score for r in storage.read_ranking(spark, out, sep=" ").collect()}
+    assert got == pytest.approx({"A": 1.006779, "B": 0.565320, "C": 1.034153}, abs=1e-6)
+
+
+def test_strict_mode_rejects_untitled_lines(spark):
+    from linkdex.operators import rank as RK
+    from tests.conftest import lines_df
+
+    RK.require_titles(lines_df(spark, ["<title>A</title>", "", " "]))
+    with pytest.raises(ValueError):
+        RK.require_titles(lines_df(spark, ["<title>A</title>", "no title [[A]]"]))
