@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the corpus, graph, rank, index and
-search operators.
+"""What the corpus, graph, rank, index, search and loading jobs return,
+stated in DuckDB SQL.
 
 Each constant states in plain SQL what one operator returns, over views named
 after the input tables (``dump_lines``, ``search_queries``, ``namespaces``).

@@ -33,6 +33,7 @@ Physical plan per round, designed for large graphs:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,9 @@ DAMPING = 0.85
 ROUNDS = 10
 TOP_K = 100
 
+# Weight rows per partition of the cached edge table (about 100 MB of rows).
+EDGE_ROWS_PER_PARTITION = 2_000_000
+
 
 @dataclass
 class Weights:
@@ -86,10 +90,13 @@ def prepare_weights(
     bucket_rows: int = S.HOT_KEY_ROWS,
 ) -> Weights:
     """Salt, partition and checkpoint a weight table; find its silent nodes."""
-    p = S.shuffle_partitions(spark)
     # Cache the pre-aggregated weights once: the hot-key check, the
     # partitioned table and the silent-node set all read them.
     weights = weights.persist(StorageLevel.MEMORY_AND_DISK)
+    # The edge table's partition count follows its size (an explicit
+    # repartition is not coalesced by AQE), never below the cluster's cores.
+    rows = weights.count()
+    p = max(spark.sparkContext.defaultParallelism, math.ceil(rows / EDGE_ROWS_PER_PARTITION))
     per_src = weights.groupBy("src").agg(F.count(F.lit(1)).alias("rows"))
     hot = S.hot_keys(per_src, "src", "rows", bucket_rows=bucket_rows)
     # Without hot sources there is no salt column at all: a constant salt

@@ -9,6 +9,7 @@ from linkdex.operators import index as I
 from linkdex.operators import search as Q
 from tests.conftest import lines_df, page
 
+# Made-up pages for the test.
 CORPUS = [
     page("A", "cat cat [[dog]]"),
     page("B", "Cat dog, fish"),
@@ -75,6 +76,7 @@ def test_match_terms_repeats(spark, index):
 
 
 def test_batch_search_and_zero_hits(spark, index):
+    # Made-up search log for the test.
     queries = spark.createDataFrame(
         [(1, "dog"), (2, "dog"), (3, "zebra"), (4, None), (5, "   "), (6, "Cat fish")],
         "query_id bigint, query string",

@@ -18,6 +18,7 @@ def rev(title, rev_id, ts):
     return f"<page><title>{title}</title><revision><id>{rev_id}</id><timestamp>{ts}</timestamp><text>x</text></revision></page>"
 
 
+# Made-up deliveries for the test: copies, blanks, an untitled line, revisions.
 ROWS = [
     ("f1", 1, rev("A", 1, "2024-01-01T00:00:00Z"), TS),
     ("f1", 1, rev("A", 1, "2024-01-01T00:00:00Z"), TS),  # re-delivered copy

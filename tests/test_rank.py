@@ -19,6 +19,7 @@ def ranks(spark, lines, dialect, rounds=10, **kw):
     return as_dict(RK.link_rank(spark, lines_df(spark, lines), dialect, rounds=rounds, **kw))
 
 
+# Made-up pages for the test.
 CLOSED = [page("A", "[[B]] [[C]]"), page("B", "[[C]]"), page("C", "[[A]]")]
 
 

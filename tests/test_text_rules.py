@@ -63,6 +63,7 @@ def spark_tokens(spark, texts):
     return {r.i: list(r.k) for r in rows}
 
 
+# Made-up texts for the test.
 TOKEN_CASES = {
     "Hello, world!": ["Hello", ",", "world", "!"],
     "don't stop": ["don", "'", "t", "stop"],
