@@ -152,3 +152,17 @@ def test_salted_contributions_are_exact(spark):
     plain = sorted(RK.rank_contributions(spark, df).collect())
     salted = sorted(RK.rank_contributions(spark, df, bucket_rows=3).collect())
     assert plain == salted and len(plain) == 36
+
+
+def test_results_ignore_row_order_and_partitioning(spark, data_dir):
+    from linkdex.operators import index as I
+    from linkdex.sources import dump
+
+    lines = dump.read_dump_lines(spark, f"{data_dir}/sf0.001/dump_lines.parquet")
+    shuffled = lines.orderBy(F.rand(3)).repartition(5)
+    a = as_dict(RK.link_rank(spark, lines, "raw"))
+    b = as_dict(RK.link_rank(spark, shuffled, "raw"))
+    assert b == pytest.approx(a, rel=1e-12)
+    ia = {(r.term, r.title): r.tfidf for r in I.build_index(lines).collect()}
+    ib = {(r.term, r.title): r.tfidf for r in I.build_index(shuffled).collect()}
+    assert ib == pytest.approx(ia, rel=1e-12)
