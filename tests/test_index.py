@@ -115,3 +115,17 @@ def test_salted_query_joins_are_exact(spark, index):
     z_plain = Q.zero_hit_queries(index, queries).collect()
     z_salted = Q.zero_hit_queries(index, queries, bucket_rows=2).collect()
     assert sorted(z_plain) == sorted(z_salted) and [r.query_id for r in z_plain] == [99]
+
+
+def test_candidate_pruning_matches_full_scoring(spark, data_dir):
+    from linkdex.sources import dump
+
+    lines = dump.read_dump_lines(spark, f"{data_dir}/sf0.001/dump_lines.parquet")
+    index = I.build_index(lines)
+    queries = dump.read_search_queries(spark, f"{data_dir}/sf0.001/search_queries.parquet")
+    full = sorted(Q.batch_search(index, queries, per_term=0).collect())
+    for per_term in (1, 3, 64):
+        got = sorted(Q.batch_search(index, queries, per_term=per_term).collect())
+        assert len(got) == len(full)
+        for a, b in zip(got, full):
+            assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-12)
