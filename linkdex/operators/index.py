@@ -121,7 +121,7 @@ def index_summary(dump_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("indexed_lines"),
         F.count_distinct("title").cast("long").alias("titles"),
     )
-    tf = term_frequency(dump_lines)
+    tf = storage.materialize(dump_lines.sparkSession, term_frequency(dump_lines), "term-frequency")
     tf_stats = tf.agg(
         F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("tokens"),
         F.count(F.lit(1)).cast("long").alias("postings"),
