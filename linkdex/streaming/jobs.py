@@ -291,7 +291,13 @@ def stream_link_rank_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/corpus", batch_id)
         corpus = read_batches(spark, f"{out_dir}/corpus", "dump_file string, line_no bigint, line string, batch_at timestamp")
-        ranks = RK.link_rank(spark, corpus.drop("batch_id"), "raw", state_dir=f"{out_dir}/rounds/batch_id={batch_id}")
+        ranks = RK.link_rank(
+            spark,
+            corpus.drop("batch_id"),
+            "raw",
+            state_dir=f"{out_dir}/rounds/batch_id={batch_id}",
+            keep_every=5,
+        )
         top = R.top_k(ranks.select(F.col("node").alias("title"), F.col("rank").alias("score")), k)
         write_batch(top, f"{out_dir}/ranking", batch_id)
 
