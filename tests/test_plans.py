@@ -54,3 +54,9 @@ def test_rounds_do_not_reshuffle_edges(spark):
             problem.later.table.unpersist()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark, data_dir):
+    for name in ["top_keywords_per_title", "top_pages_per_namespace"]:
+        text = plan(getattr(TB, name)(spark, f"{data_dir}/sf0.001"))
+        assert "WindowGroupLimit" in text and "Partial" in text, name
