@@ -129,3 +129,13 @@ def test_candidate_pruning_matches_full_scoring(spark, data_dir):
         assert len(got) == len(full)
         for a, b in zip(got, full):
             assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-12)
+
+
+def test_scores_add_over_query_words(spark, index):
+    def scores(q):
+        return {r.title: r.score for r in Q.search(spark, index, q).collect()}
+
+    a, b, ab = scores("cat"), scores("dog"), scores("cat dog")
+    for title in set(a) | set(b):
+        assert ab[title] == pytest.approx(a.get(title, 0.0) + b.get(title, 0.0), rel=1e-12)
+    assert set(ab) == set(a) | set(b)
