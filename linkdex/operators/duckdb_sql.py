@@ -366,3 +366,17 @@ REDIRECT_TARGETS = _q(
        LEFT JOIN (SELECT dst, count(*) AS n FROM occ GROUP BY dst) e ON e.dst = r.title
        WHERE r.title IS NOT NULL AND r.target IS NOT NULL"""
 )
+QUERY_LOG_SESSIONS = _q(
+    """SELECT session_id, session_no::INT AS session_no, min(asked_at) AS started_at, max(asked_at) AS ended_at,
+              count(*)::BIGINT AS queries, count(z.query_id)::BIGINT AS zero_hit
+       FROM (
+         SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(asked_at) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY session_id ORDER BY asked_at, query_id ROWS UNBOUNDED PRECEDING) AS session_no
+         FROM (SELECT session_id, query_id, asked_at,
+                      lag(asked_at) OVER (PARTITION BY session_id ORDER BY asked_at, query_id) AS prev
+               FROM search_queries)) s
+       LEFT JOIN (SELECT query_id FROM qwords GROUP BY query_id
+                  HAVING NOT bool_or(word IN (SELECT term FROM idf))) z USING (query_id)
+       GROUP BY session_id, session_no""",
+    _QWORDS,
+)

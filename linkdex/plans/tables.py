@@ -20,6 +20,7 @@ from linkdex.operators import ingest as IG
 from linkdex.operators import namespace as NS
 from linkdex.operators import rank as RK
 from linkdex.operators import ranking as R
+from linkdex.operators import query_log as QL
 from linkdex.operators import search as Q
 from linkdex.operators import sketch as SK
 from linkdex.plans import jobs
@@ -332,6 +333,13 @@ def zero_hit_queries(spark, tables_dir):
     return Q.zero_hit_queries(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
 
 
+def query_log_sessions(spark, tables_dir):
+    """Search sessions (30-minute gaps) with their zero-hit searches."""
+    queries = _queries(spark, tables_dir)
+    zero = Q.zero_hit_queries(_stored_index(spark, tables_dir), queries).select("query_id")
+    return QL.query_log_sessions(queries, zero)
+
+
 def query_word_hits(spark, tables_dir):
     return Q.query_word_hits(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
 
