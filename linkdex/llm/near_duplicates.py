@@ -98,12 +98,17 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, to in runs(batch.column(1)):
             text, element, words, whole = shingles(batch.column(1).slice(at, to - at))
             text, element, weight = counted(text, element)
-            # Texts with a single distinct shingle only match their exact copies.
-            several = np.flatnonzero(np.bincount(text, minlength=to - at) > 1)
-            number = np.full(to - at, -1)
-            number[several] = np.arange(len(several))
-            use = number[text] >= 0
-            first = prob_min_hash(number[text[use]], element[use], weight[use], len(several), BANDS * ROWS)
+            distinct = np.bincount(text, minlength=to - at)
+            several = np.flatnonzero(distinct)
+            number = np.cumsum(distinct > 0) - 1
+            first = np.repeat(element[np.searchsorted(text, several)][:, None], BANDS * ROWS, axis=1)
+            # A text of one shingle has it in every slot; the others draw.
+            draws = np.flatnonzero(distinct > 1)
+            use = distinct[text] > 1
+            place = np.cumsum(distinct > 1) - 1
+            first[number[draws]] = prob_min_hash(
+                place[text[use]], element[use], 1 + np.log(weight[use]), len(draws), BANDS * ROWS
+            )
             bands = (first.reshape(len(several), BANDS, ROWS) * factors).sum(axis=2, dtype=np.uint64)
             bands = mixed(bands + mixed(np.arange(BANDS)))
             sizes = np.zeros(to - at + 1, np.int32)
