@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkdex import session as S
@@ -157,6 +157,47 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["id", "other", "similarity"])
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of a text, with the number of its shingles."""
+    for batch in batches:
+        values = [np.frombuffer(v.as_buffer(), np.int32) for v in batch.column(2)]
+        counts = np.array([len(v) for v in values], np.int64)
+        row = np.repeat(np.arange(len(values)), counts)
+        if len(row):
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(counts[row]), pa.array(np.concatenate(values))],
+                names=["id", "component", "n", "shingle"],
+            )
+
+
+def overlapping(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of texts of different components that can reach ``threshold``.
+
+    ``texts`` has id, component and shingles.  With the shingles of all texts
+    in one order, rare ones first, two similar texts must share one early on:
+    a text has only so many others to spare.  A passage found in many texts
+    comes late in each, so it makes no pairs.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    listed = texts.select("id", "component", "shingles").mapInArrow(
+        _listed, f"id {kind}, component {kind}, n bigint, shingle int"
+    )
+    listed = stored(listed, "unjoined-shingles")
+    common = listed.groupBy("shingle").agg(F.count("id").alias("texts")).filter("texts > 1")
+    own = Window.partitionBy("id")
+    # Shingles of one text alone come first; only their number matters.
+    place = F.col("n") - F.count("shingle").over(own) + F.row_number().over(own.orderBy("texts", "shingle"))
+    early = listed.join(common, "shingle").withColumn("place", place)
+    early = stored(early.filter(F.col("n") - F.col("place") + 1 >= threshold * F.col("n") - 1e-9), "early-shingles")
+    x, y = early.alias("x"), early.alias("y")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
+    enough = threshold / (1 + threshold) * (F.col("x.n") + F.col("y.n")) - 1e-9
+    both = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+    return x.join(y, both & (F.col("x.component") != F.col("y.component")) & (left >= enough)).select(
+        F.col("x.id").alias("id"), F.col("y.id").alias("other")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8
 ) -> DataFrame:
@@ -170,9 +211,9 @@ def near_duplicate_groups(
     count as one document.
 
     Texts that share a band are first compared with the smallest key they
-    share a band with.  That joins nearly all groups; then texts that share a
-    band but are not joined yet are compared with each other, so no link is
-    lost to the short cut.
+    share a band with, which joins nearly all groups.  Where a band still
+    holds several groups, pairs between them that share enough rare shingles
+    are compared too, so no link is lost to the short cut.
     """
     kind = docs.schema[key].dataType.simpleString()
     lower = docs.select(F.col(key).alias("id"), F.lower(text).alias("text"))
@@ -200,33 +241,16 @@ def near_duplicate_groups(
         both = mine.join(theirs, "other").select("id", "other", "a", "b")
         return stored(both.mapInArrow(_similarities, f"id {kind}, other {kind}, similarity double"), "similarities")
 
-    nearest = compared(shared.groupBy("id").agg(F.min("leader").alias("other")).filter("id != other"))
-    links = nearest.filter(F.col("similarity") >= threshold).select("id", "other")
-    joined = connected(links)
-    placed = (
-        shared.select("id", "band")
-        .join(joined, "id", "left")
-        .join(nearest.withColumnRenamed("other", "leader"), "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
+    def linked(pairs: DataFrame) -> DataFrame:
+        return compared(pairs.distinct()).filter(F.col("similarity") >= threshold).select("id", "other")
+
+    links = linked(shared.groupBy("id").agg(F.min("leader").alias("other")).filter("id != other"))
+    placed = shared.select("id", "band").join(connected(links), "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a != b")
-    open_bands = stored(placed.join(split.select("band"), "band"), "open-bands")
-    x, y = open_bands.alias("x"), open_bands.alias("y")
-    # Distances obey the triangle inequality: two texts whose distances to a
-    # third differ by more than the threshold allows can't be linked.
-    apart = (F.col("x.leader") == F.col("y.leader")) & (
-        F.abs(F.col("x.similarity") - F.col("y.similarity")) > 1 - threshold + 1e-9
-    )
-    known = (F.col("x.leader") == F.col("y.id")) | (F.col("y.leader") == F.col("x.id"))
-    rest = (
-        x.join(y, F.col("x.band") == F.col("y.band"))
-        .filter("x.id < y.id and x.component != y.component")
-        .filter(~F.coalesce(apart, F.lit(False)) & ~F.coalesce(known, F.lit(False)))
-        .select(F.col("x.id").alias("id"), F.col("y.id").alias("other"))
-        .distinct()
-    )
-    more = compared(rest).filter(F.col("similarity") >= threshold).select("id", "other")
-    groups = connected(links.union(more))
+    unjoined = stored(placed.join(split, "band", "left_semi").select("id", "component").distinct(), "unjoined")
+    links = links.union(linked(overlapping(kept.join(unjoined, "id"), threshold)))
+    groups = connected(links)
     of_text = copies.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").select(
         "content", "words", F.coalesce("component", "text_id").alias("group_id")
     )
