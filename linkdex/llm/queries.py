@@ -54,3 +54,17 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linkdex.llm.near_duplicates import near_duplicate_groups
 
     return near_duplicate_groups(_read(spark, tables_dir, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best partners of every twentieth vector among all vectors."""
+    from linkdex.llm.vector_search import nearest_vectors
+
+    return nearest_vectors(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of near-equal vectors of one label."""
+    from linkdex.llm.vector_links import link_vectors
+
+    return link_vectors(_read(spark, tables_dir, "embeddings"))
