@@ -68,3 +68,13 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linkdex.llm.vector_links import link_vectors
 
     return link_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two random segmentations of every document, and whether the first decodes to its text."""
+    from linkdex.llm.segmentation import decode_pieces, load_vocabulary, segment_texts
+
+    vocabulary = load_vocabulary()
+    found = segment_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = decode_pieces(F.col("segmentations")[0]["ids"], vocabulary)
+    return found.withColumn("exact", decoded.eqNullSafe(F.col("text"))).drop("text")
