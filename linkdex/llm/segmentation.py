@@ -25,19 +25,46 @@ from pyspark.sql import functions as F
 from linkdex.llm.arrays import _BASE, _BASE_INVERSE, _powers, mixed, runs, span_hashes, text_bytes, uniform
 
 _SPACE, _END = 0x20, 0xFF
+_TABLE_SHIFT = np.uint64(44)
 _UNUSED = -1e8  # scores of pieces that encoding never yields
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """Pieces by id, with a blank for the word mark.  ``keys`` are the hashes
-    of all pieces and of all their beginnings, ``piece`` the id or -1."""
+    of all pieces and of all their beginnings, ``piece`` the id or -1.
+    ``tables`` find a key's number; a key that another one has displaced from
+    a table is in the next."""
 
     pieces: tuple[bytes, ...]
     log_weight: np.ndarray
     byte_ids: np.ndarray
     keys: np.ndarray
     piece: np.ndarray
+    tables: tuple[tuple[np.uint64, np.ndarray], ...]
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Number of every key, -1 for unknown ones."""
+        out = np.full(len(wanted), -1, np.int32)
+        rest = np.arange(len(wanted))
+        for factor, table in self.tables:
+            slot = table[((wanted[rest] * factor) >> _TABLE_SHIFT).astype(np.int64)]
+            hit = self.keys[slot] == wanted[rest]
+            out[rest[hit]] = slot[hit]
+            rest = rest[~hit]
+        return out
+
+
+def _tables(keys: np.ndarray) -> tuple[tuple[np.uint64, np.ndarray], ...]:
+    out, left = [], np.arange(len(keys), dtype=np.int32)
+    while len(left):
+        factor = mixed(np.array([len(out) + 1]))[0] | np.uint64(1)
+        slot = ((keys[left] * factor) >> _TABLE_SHIFT).astype(np.int64)
+        table = np.zeros(1 << (64 - int(_TABLE_SHIFT)), np.int32)
+        table[slot] = left
+        out.append((factor, table))
+        left = left[table[slot] != left]
+    return tuple(out)
 
 
 def load_vocabulary(path: str | None = None, exponent: float = 1.0) -> Vocabulary:
@@ -55,7 +82,7 @@ def load_vocabulary(path: str | None = None, exponent: float = 1.0) -> Vocabular
             byte_ids[pieces[i][0]] = i
         elif not (model.is_control(i) or model.is_unknown(i)):
             pieces[i] = name.replace("▁", " ").encode()
-            if model.get_score(i) > _UNUSED and b" " not in pieces[i][1:]:
+            if (model.get_score(i) > _UNUSED or pieces[i] == b" ") and b" " not in pieces[i][1:]:
                 usable[pieces[i]] = i
     rank = np.full(n, float(n))
     ids = np.array(sorted(usable.values(), key=lambda i: -model.get_score(i)), dtype=np.int64)
@@ -68,13 +95,13 @@ def load_vocabulary(path: str | None = None, exponent: float = 1.0) -> Vocabular
         found[text] = i
     up = _powers(_BASE, max(map(len, found)))
     keys = np.array([int(((np.frombuffer(t, np.uint8).astype(np.uint64) + np.uint64(1)) * up[: len(t)]).sum()) for t in found], np.uint64)
-    order = np.argsort(keys)
     return Vocabulary(
         tuple(pieces),
         weight - np.log(np.exp(weight).sum()),
         byte_ids,
-        keys[order],
-        np.array(list(found.values()), np.int64)[order],
+        keys,
+        np.array(list(found.values()), np.int64),
+        _tables(keys),
     )
 
 
@@ -89,12 +116,16 @@ class Lattice:
     target: np.ndarray
     piece: np.ndarray
     chance: np.ndarray
-    key: np.ndarray
+    upto: np.ndarray  # chance of an edge and those before it at its node
 
     def draw(self, node: np.ndarray, u: np.ndarray) -> np.ndarray:
         """A random edge out of every node."""
-        edge = np.searchsorted(self.key, node + u)
-        return np.clip(edge, self.first_edge[node], self.first_edge[node + 1] - 1)
+        edge = self.first_edge[node]
+        on = np.flatnonzero(u > self.upto[edge])
+        while len(on):
+            edge[on] += 1
+            on = on[u[on] > self.upto[edge[on]]]
+        return edge
 
 
 def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> Lattice:
@@ -112,8 +143,8 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
         length += 1
         at = at[at + length <= n]
         wanted = (sums[at + length] - sums[at]) * down[at]
-        slot = np.minimum(np.searchsorted(vocabulary.keys, wanted), len(vocabulary.keys) - 1)
-        hit = vocabulary.keys[slot] == wanted
+        slot = vocabulary.find(wanted)
+        hit = slot >= 0
         at, slot = at[hit], slot[hit]
         ids = vocabulary.piece[slot]
         full = ids >= 0
@@ -127,7 +158,8 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
     source.append(spelled)
     target.append(spelled + 1)
     piece.append(vocabulary.byte_ids[words[spelled]])
-    source, target, piece = map(np.concatenate, (source, target, piece))
+    # Long pieces first: they are the likeliest, so draws end early.
+    source, target, piece = (np.concatenate(x[::-1]) for x in (source, target, piece))
     order = np.argsort(source, kind="stable")
     source, target, piece = source[order], target[order], piece[order]
     first = np.searchsorted(source, np.arange(n + 2))
@@ -148,8 +180,9 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
             total[own[begin]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begin))
     chance = np.exp(weight + total[target] - total[source])
     running = np.cumsum(chance)
-    before = np.concatenate(([0.0], running))[first[source]]
-    return Lattice(words, starts, first, target, piece, chance, source + np.minimum(running - before, 1.0))
+    upto = running - np.concatenate(([0.0], running))[first[source]]
+    upto[first[1:][np.diff(first) > 0] - 1] = 1.0
+    return Lattice(words, starts, first, target, piece, chance, upto)
 
 
 def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
