@@ -28,12 +28,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def runs(column: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold at most ``RUN_BYTES`` each, or one longer text."""
+def runs(column: pa.Array, size: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold at most ``size`` bytes each, or one longer text."""
     _, ends = text_bytes(column)
     at = 0
     while at < len(column):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + RUN_BYTES, "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield at, to
         at = to
 

@@ -76,5 +76,5 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     vocabulary = load_vocabulary()
     found = segment_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = decode_pieces(F.col("segmentations")[0]["ids"], vocabulary)
+    decoded = decode_pieces(F.try_element_at("segmentations", F.lit(1))["ids"], vocabulary)
     return found.withColumn("exact", decoded.eqNullSafe(F.col("text"))).drop("text")

@@ -21,11 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkdex.llm.arrays import _BASE, _BASE_INVERSE, _powers, mixed, runs, span_hashes, text_bytes, uniform
 
 _SPACE, _END = 0x20, 0xFF
 _TABLE_SHIFT = np.uint64(44)
+_RUN_BYTES = 2 << 20
 _UNUSED = -1e8  # scores of pieces that encoding never yields
 
 
@@ -116,6 +118,8 @@ class Lattice:
     target: np.ndarray
     piece: np.ndarray
     chance: np.ndarray
+    log_chance: np.ndarray
+    others: np.ndarray  # chance of the other edges at the node, exactly 0 if there are none
     upto: np.ndarray  # chance of an edge and those before it at its node
 
     def draw(self, node: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -182,7 +186,9 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
     running = np.cumsum(chance)
     upto = running - np.concatenate(([0.0], running))[first[source]]
     upto[first[1:][np.diff(first) > 0] - 1] = 1.0
-    return Lattice(words, starts, first, target, piece, chance, upto)
+    others = np.where(np.diff(first)[source] > 1, np.maximum(1 - chance, 0), 0)
+    with np.errstate(divide="ignore"):
+        return Lattice(words, starts, first, target, piece, chance, np.log(chance), others, upto)
 
 
 def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -193,7 +199,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabul
     # Every text that isn't empty gets a blank in front, as the model expects.
     data = np.insert(data, ends[:-1][full], _SPACE)
     ends = ends + np.concatenate(([0], np.cumsum(full)))
-    out: list[list[tuple[np.ndarray, float, float]]] = [[] if f else [(np.empty(0, np.int64), 0.0, 0.0)] for f in full]
+    out: list[list[tuple[np.ndarray, float, float]]] = [[] if f else [(np.empty(0, np.int32), 0.0, 0.0)] for f in full]
     if not len(data):
         return out
     begins = np.flatnonzero(data == _SPACE)
@@ -233,31 +239,43 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabul
         paths.append(edges)
         places = np.flatnonzero(edges >= 0)
         chosen = edges[places]
-        log_chance = np.log(net.chance[chosen])
-        reached = np.concatenate(([0.0], np.cumsum(log_chance)))
+        reached = np.concatenate(([0.0], np.cumsum(net.log_chance[chosen])))
         bounds = np.searchsorted(places, ends)
-        others = np.maximum(1 - net.chance[chosen], 0)
-        others[np.diff(net.first_edge)[places + shift[np.searchsorted(begins, places, "right") - 1]] < 2] = 0
-        draw = mixed(mixed(np.repeat(seeds, np.diff(bounds)) + np.uint64(turn << 32)) + places.astype(np.uint64) - np.repeat(ends[:-1], np.diff(bounds)).astype(np.uint64))
-        wait = np.log(-np.log(uniform(draw)))
-        for d in [d for d in origin]:
+        # Sets of paths that leave this one: at any piece with an alternative,
+        # but not before the point where this path left its own parent.
+        begin = np.full(len(texts), len(data))
+        for d, (place, _) in origin.items():
+            begin[d] = place
+        live = np.flatnonzero((net.others[chosen] > 1e-12) & (places >= np.repeat(begin, np.diff(bounds))))
+        live_bounds = np.searchsorted(live, bounds)
+        of = np.repeat(np.arange(len(texts)), np.diff(live_bounds))
+        rest = net.others[chosen[live]]
+        for d, (place, ruled_out) in origin.items():
+            i = live_bounds[d]
+            if ruled_out and i < live_bounds[d + 1] and places[live[i]] == place:
+                rest[i] -= net.chance[list(ruled_out)].sum()
+        rest = np.where(rest > 1e-12, rest, 0)
+        salt = mixed(seeds + np.uint64(turn << 32))
+        wait = -np.log(uniform(mixed(salt[of] + (places[live] - ends[of]).astype(np.uint64))))
+        bar = np.array([-noise.get(d, 0.0) for d in range(len(texts))])
+        with np.errstate(divide="ignore"):
+            score = -np.logaddexp(bar[of], np.log(wait / rest) - reached[live] + reached[bounds[of]])
+        keep = samples + 1 - turn
+        for d, (place, ruled_out) in origin.items():
             a, b = int(bounds[d]), int(bounds[d + 1])
-            left_at, ruled_out = origin[d]
-            found[d].append((net.piece[chosen[a:b]], float(reached[b] - reached[a])))
-            k = int(np.searchsorted(places[a:b], left_at)) + a
-            rest = others[k:b].copy()
-            if ruled_out:
-                rest[0] = max(rest[0] - net.chance[list(ruled_out)].sum(), 0) if rest[0] > 1e-12 else 0
-            with np.errstate(divide="ignore"):
-                mass = reached[k:b] - reached[a] + np.log(rest)
-            score = -np.logaddexp(-noise[d], wait[k:b] - mass)
-            keep = samples + 1 - turn
-            best = np.argpartition(-score, keep - 1)[:keep] if len(score) > keep else np.arange(len(score))
+            found[d].append((net.piece[chosen[a:b]].astype(np.int32), float(reached[b] - reached[a])))
+            a, b = int(live_bounds[d]), int(live_bounds[d + 1])
+            own = score[a:b]
+            if keep == 1:
+                best = [int(own.argmax())] if len(own) else []
+            else:
+                best = np.argpartition(-own, keep - 1)[:keep] if len(own) > keep else range(len(own))
             sets = open_sets[d]
             for i in best:
-                if rest[i] > 1e-12:
-                    out_there = (*(ruled_out if i == 0 else ()), int(chosen[k + i]))
-                    sets.append((float(score[i]), turn - 1, int(places[k + i]), out_there))
+                if rest[a + i] > 0:
+                    at = int(places[live[a + i]])
+                    out_there = (*(ruled_out if at == place else ()), int(chosen[live[a + i]]))
+                    sets.append((float(own[i]), turn - 1, at, out_there))
             sets.sort(reverse=True)
             del sets[keep:]
         if turn == samples:
@@ -297,7 +315,13 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabul
     return out
 
 
-_SEGMENTATIONS = "array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>"
+_FOUND = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("log_probability", T.DoubleType()),
+        T.StructField("log_inclusion", T.DoubleType()),
+    ]
+)
 
 
 def segment_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", samples: int = 2, seed: int = 7) -> DataFrame:
@@ -306,27 +330,33 @@ def segment_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id",
     Each has the piece ``ids``, its ``log_probability`` and the log of the
     probability that such a sample includes it.  The noise depends on ``seed``
     and ``key`` only, so reruns agree.  Texts with fewer segmentations have
-    them all; an empty text has one without pieces; a null text has null.
+    them all; an empty text has one without pieces; a null text has none.  An
+    existing column ``segmentations`` is replaced.
     """
-
-    @F.arrow_udf(_SEGMENTATIONS)
-    def segment(keys: pa.Array, texts: pa.Array) -> pa.Array:
-        seeds = mixed(np.asarray(keys.fill_null(0)).astype(np.int64).view(np.uint64))
-        parts = []
-        for at, to in runs(texts):
-            rows = sample_segmentations(texts.slice(at, to - at), seeds[at:to], vocabulary, samples)
-            flat = [s for row in rows for s in row]
-            sizes = np.concatenate(([0], np.cumsum([len(s[0]) for s in flat]))).astype(np.int32)
-            ids = pa.array(np.concatenate([s[0] for s in flat]).astype(np.int32))
-            each = pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(sizes), ids), pa.array([s[1] for s in flat]), pa.array([s[2] for s in flat])],
-                names=["ids", "log_probability", "log_inclusion"],
-            )
-            parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)), each))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_probability", pa.float64()), ("log_inclusion", pa.float64())])))
-
-    found = segment(F.xxhash64(F.lit(seed), F.col(key).cast("string")), F.col(text))
-    return docs.withColumn("segmentations", F.when(F.col(text).isNotNull(), found))
+    docs = docs.drop("segmentations")
+    place = docs.columns.index(text) + 1
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds = mixed(batch.column(0).to_numpy().view(np.uint64))
+            for at, to in runs(batch.column(place), _RUN_BYTES):
+                texts = batch.column(place).slice(at, to - at)
+                rows = sample_segmentations(texts, seeds[at:to], vocabulary, samples)
+                rows = [row if known else [] for row, known in zip(rows, texts.is_valid().to_pylist())]
+                flat = [s for row in rows for s in row]
+                sizes = np.cumsum([0, *(len(s[0]) for s in flat)], dtype=np.int32)
+                ids = pa.array(np.concatenate([s[0] for s in flat]) if flat else np.empty(0), pa.int32())
+                scores = np.array([s[1:] for s in flat], dtype=float).reshape(-1, 2)
+                each = pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(sizes), ids), pa.array(scores[:, 0]), pa.array(scores[:, 1])], names=_FOUND.names
+                )
+                found = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)], dtype=np.int32)), each)
+                kept = [c.slice(at, to - at) for c in batch.columns[1:]]
+                yield pa.record_batch([*kept, found], names=[*batch.schema.names[1:], "segmentations"])
+
+    seeded = docs.select(F.xxhash64(F.lit(seed), F.col(key).cast("string")), *docs.columns)
+    schema = T.StructType([*docs.schema.fields, T.StructField("segmentations", T.ArrayType(_FOUND))])
+    return seeded.mapInArrow(segment, schema)
 
 
 def decoder(vocabulary: Vocabulary):
