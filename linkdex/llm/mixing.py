@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkdex import session as S
 from linkdex.llm.arrays import runs, text_bytes, word_spans
@@ -29,7 +30,7 @@ SEARCH_WORDS = 20_000
 RANKED_ROWS = 256
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Runs of characters other than blanks, tabs and line ends; 0 for null."""
     counts = np.zeros(len(texts), np.int64)
@@ -78,7 +79,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    take = np.floor(counts * (budget / total)).astype(np.int64) if total else np.zeros_like(counts)
+    take = np.floor(counts * (max(0, budget - SEARCH_WORDS) / total)).astype(np.int64)
     left = int(budget - (sizes * take).sum())
     order = np.random.default_rng(seed).permutation(len(sizes))
     while left > SEARCH_WORDS:

@@ -16,6 +16,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkdex.llm.arrays import runs, span_hashes, text_bytes, word_spans
 from linkdex.llm.common import labelled_sample, stored
@@ -45,7 +46,7 @@ _CLASSES = [
 _LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
     """``STATISTICS`` of every whole text; all 0 for null and empty texts."""
     out = np.zeros((len(texts), len(STATISTICS)))

@@ -28,6 +28,7 @@ from linkdex.llm.arrays import _BASE, _BASE_INVERSE, _powers, mixed, runs, span_
 _SPACE, _END = 0x20, 0xFF
 _TABLE_SHIFT = np.uint64(44)
 _RUN_BYTES = 2 << 20
+_FIXED = float(1 << 30)
 _UNUSED = -1e8  # scores of pieces that encoding never yields
 
 
@@ -118,7 +119,7 @@ class Lattice:
     target: np.ndarray
     piece: np.ndarray
     chance: np.ndarray
-    log_chance: np.ndarray
+    log_chance: np.ndarray  # in units of 1 / _FIXED, whose sums are exact in any order
     others: np.ndarray  # chance of the other edges at the node, exactly 0 if there are none
     upto: np.ndarray  # chance of an edge and those before it at its node
 
@@ -183,12 +184,14 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
             sizes = np.diff(np.append(begin, len(own)))
             total[own[begin]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begin))
     chance = np.exp(weight + total[target] - total[source])
-    running = np.cumsum(chance)
-    upto = running - np.concatenate(([0.0], running))[first[source]]
+    # Summed node by node, so that a word's numbers don't depend on its neighbours.
+    upto, rank = chance.copy(), np.arange(len(source)) - first[source]
+    for i in range(1, int(rank.max()) + 1 if len(rank) else 0):
+        edges = np.flatnonzero(rank == i)
+        upto[edges] += upto[edges - 1]
     upto[first[1:][np.diff(first) > 0] - 1] = 1.0
     others = np.where(np.diff(first)[source] > 1, np.maximum(1 - chance, 0), 0)
-    with np.errstate(divide="ignore"):
-        return Lattice(words, starts, first, target, piece, chance, np.log(chance), others, upto)
+    return Lattice(words, starts, first, target, piece, chance, np.rint(np.log(np.maximum(chance, 1e-300)) * _FIXED).astype(np.int64), others, upto)
 
 
 def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, samples: int) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -239,7 +242,7 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabul
         paths.append(edges)
         places = np.flatnonzero(edges >= 0)
         chosen = edges[places]
-        reached = np.concatenate(([0.0], np.cumsum(net.log_chance[chosen])))
+        reached = np.concatenate(([0], np.cumsum(net.log_chance[chosen])))
         bounds = np.searchsorted(places, ends)
         # Sets of paths that leave this one: at any piece with an alternative,
         # but not before the point where this path left its own parent.
@@ -259,11 +262,11 @@ def sample_segmentations(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabul
         wait = -np.log(uniform(mixed(salt[of] + (places[live] - ends[of]).astype(np.uint64))))
         bar = np.array([-noise.get(d, 0.0) for d in range(len(texts))])
         with np.errstate(divide="ignore"):
-            score = -np.logaddexp(bar[of], np.log(wait / rest) - reached[live] + reached[bounds[of]])
+            score = -np.logaddexp(bar[of], np.log(wait / rest) - (reached[live] - reached[bounds[of]]) / _FIXED)
         keep = samples + 1 - turn
         for d, (place, ruled_out) in origin.items():
             a, b = int(bounds[d]), int(bounds[d + 1])
-            found[d].append((net.piece[chosen[a:b]].astype(np.int32), float(reached[b] - reached[a])))
+            found[d].append((net.piece[chosen[a:b]].astype(np.int32), float((reached[b] - reached[a]) / _FIXED)))
             a, b = int(live_bounds[d]), int(live_bounds[d + 1])
             own = score[a:b]
             if keep == 1:
