@@ -163,16 +163,21 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
     source.append(spelled)
     target.append(spelled + 1)
     piece.append(vocabulary.byte_ids[words[spelled]])
-    # Long pieces first: they are the likeliest, so draws end early.
-    source, target, piece = (np.concatenate(x[::-1]) for x in (source, target, piece))
-    order = np.argsort(source, kind="stable")
-    source, target, piece = source[order], target[order], piece[order]
-    first = np.searchsorted(source, np.arange(n + 2))
+    # Sorted by node without a sort: each list has a node once at most.  Long
+    # pieces go first; they are the likeliest, so draws end early.
+    first = np.zeros(n + 2, np.int64)
+    np.cumsum(np.bincount(np.concatenate(source), minlength=n + 1), out=first[1:])
+    free, edges = first[:-1].copy(), np.empty((3, first[-1]), np.int64)
+    for lists in zip(source[::-1], target[::-1], piece[::-1]):
+        edges[:, free[lists[0]]] = lists
+        free[lists[0]] += 1
+    source, target, piece = edges
 
     # Log weight of all paths from a node to the end of its word, from the end back.
     ends = np.flatnonzero(words == _END)
     left = ends[np.searchsorted(ends, source)] - source
-    by_left = np.argsort(left, kind="stable")
+    # Small integers are sorted in linear time.
+    by_left = np.argsort(left.astype(np.int16) if len(left) and left.max() < 1 << 15 else left, kind="stable")
     steps = np.searchsorted(left[by_left], np.arange(1, (left.max() if len(left) else 0) + 2))
     total, weight = np.zeros(n + 1), vocabulary.log_weight[piece]
     for a, b in zip(steps[:-1], steps[1:]):
