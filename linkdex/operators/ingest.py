@@ -125,7 +125,11 @@ def manifest_reconcile(manifest: DataFrame, dump_lines: DataFrame) -> DataFrame:
 
 
 def load_new_dump_files(
-    spark: SparkSession, dump_lines: DataFrame, state_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    dump_lines: DataFrame,
+    state_dir: str,
+    max_files: int | None = None,
+    lines_per_task: int = 50_000,
 ) -> int:
     """One run of an incremental load; returns how many files it loaded.
 
@@ -136,7 +140,8 @@ def load_new_dump_files(
     to the log.  A run stopped before logging is redone by the next run and
     overwrites the same partitions, so a file is never doubled; the
     partitions of one run are committed together by the write job.
-    ``max_files`` bounds one run.  File lists stay DataFrames: nothing about
+    ``max_files`` bounds one run, and one task writes at most
+    ``lines_per_task`` consecutive lines of a file.  File lists stay DataFrames: nothing about
     the files passes through the driver.
     """
     log_path = f"{state_dir}/loaded_files"
@@ -158,7 +163,7 @@ def load_new_dump_files(
     try:
         for table, rows in (("accepted", accepted(batch)), ("quarantine", quarantined(batch))):
             (
-                rows.repartition("dump_file")
+                rows.repartition("dump_file", F.floor(F.col("line_no") / lines_per_task))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("dump_file")
@@ -171,11 +176,20 @@ def load_new_dump_files(
 
 
 def read_loaded(spark: SparkSession, state_dir: str, table: str = "accepted") -> DataFrame:
-    """The accepted (or quarantine) table an incremental load has built."""
+    """The accepted (or quarantine) table an incremental load has built.
+
+    Files that a stopped load has not logged yet don't show, so a file is
+    either there whole or not at all.
+    """
     cols = ACCEPTED_COLUMNS if table == "accepted" else QUARANTINE_COLUMNS
     last = "title string" if table == "accepted" else "reason string"
     schema = f"line_no bigint, line string, batch_at timestamp, {last}, dump_file string"
-    return spark.read.schema(schema).parquet(f"{state_dir}/{table}").select(*cols)
+    log_path = f"{state_dir}/loaded_files"
+    if not storage.exists(spark, log_path):
+        return spark.createDataFrame([], schema).select(*cols)
+    done = spark.read.schema("dump_file string").parquet(log_path).distinct()
+    rows = spark.read.schema(schema).parquet(f"{state_dir}/{table}")
+    return rows.join(S.broadcast_if_small(done), "dump_file", "left_semi").select(*cols)
 
 
 # --- newest revision per title -------------------------------------------------

@@ -135,14 +135,28 @@ def propagate(ranks: DataFrame, weights: Weights, damping: float = DAMPING) -> D
     return updated.unionByName(quiet)
 
 
-def raw_problem(spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> RankProblem:
-    """Raw dialect: N = non-blank lines, seeds m/N, all records every round."""
-    parsed = storage.materialize(spark, C.parsed_raw(dump_lines), "parsed-raw")
+def raw_seed(parsed: DataFrame) -> DataFrame:
+    """m/N for every title, from one row per non-blank line."""
     n = parsed.count()
+    per_title = parsed.filter(F.col("title").isNotNull()).groupBy(F.col("title").alias("node"))
+    return per_title.agg((F.count(F.lit(1)) / F.lit(float(n))).alias("rank"))
+
+
+def clean_seed(parsed: DataFrame) -> DataFrame:
+    """1/N for every title with links, from (title, linked) rows."""
+    titles = parsed.filter(F.col("title").isNotNull())
+    n = titles.select("title").distinct().count()
+    rank = F.lit(1.0) / F.lit(float(n)) if n else F.lit(None).cast("double")
+    return titles.filter("linked").select(F.col("title").alias("node")).distinct().withColumn("rank", rank)
+
+
+def raw_problem(
+    spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS, state_dir: str | None = None
+) -> RankProblem:
+    """Raw dialect: N = non-blank lines, seeds m/N, all records every round."""
+    parsed = link_lists(spark, C.parsed_raw(dump_lines), state_dir)
     records = parsed.filter(F.col("title").isNotNull())
-    seed = records.groupBy(F.col("title").alias("node")).agg(
-        (F.count(F.lit(1)) / F.lit(float(n))).alias("rank")
-    )
+    seed = raw_seed(parsed)
     nodes = records.select(
         F.explode(F.array_union(F.array("title"), F.col("links"))).alias("node")
     ).distinct()
@@ -150,15 +164,14 @@ def raw_problem(spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S
     return RankProblem(seed=seed, first=weights, later=weights)
 
 
-def clean_problem(spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> RankProblem:
+def clean_problem(
+    spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS, state_dir: str | None = None
+) -> RankProblem:
     """Clean dialect: N = distinct titles, seeds 1/N per record in round 1,
     then one (greatest) link list per title."""
-    parsed = storage.materialize(spark, C.parsed_clean(dump_lines), "parsed-clean")
-    n = parsed.filter(F.col("title").isNotNull()).select("title").distinct().count()
+    parsed = link_lists(spark, C.parsed_clean(dump_lines), state_dir)
     records = parsed.filter(F.col("title").isNotNull() & (F.size("links") > 0))
-    seed = records.select(F.col("title").alias("node")).distinct().withColumn(
-        "rank", F.lit(1.0) / F.lit(float(n)) if n else F.lit(None).cast("double")
-    )
+    seed = clean_seed(parsed.select("title", (F.size("links") > 0).alias("linked")))
     nodes = records.select(
         F.explode(F.array_union(F.array("title"), F.col("links"))).alias("node")
     ).distinct()
@@ -169,6 +182,36 @@ def clean_problem(spark: SparkSession, dump_lines: DataFrame, bucket_rows: int =
     return RankProblem(seed=seed, first=first, later=later)
 
 
+def link_lists(spark: SparkSession, parsed: DataFrame, state_dir: str | None) -> DataFrame:
+    """The parsed records, stored once: in ``state_dir``, where a resumed run
+    finds them again, or else in a scratch folder."""
+    if state_dir is None:
+        return storage.materialize(spark, parsed, "parsed-records")
+    path = f"{state_dir}/link-lists"
+    if not storage.committed(spark, path):
+        storage.write_table(parsed, path)
+    return storage.read_table(spark, path)
+
+
+def claim_state(spark: SparkSession, state_dir: str, dump_lines: DataFrame, dialect: str, damping: float) -> None:
+    """Tie a state folder to its run, or raise if it belongs to another one.
+
+    The run is known by its dialect, its damping and a fingerprint of the
+    distinct input lines.
+    """
+    line = F.xxhash64("dump_file", "line_no", "line").cast("decimal(38,0)")
+    lines = dump_lines.select("dump_file", "line_no", line.alias("line")).distinct()
+    count, total = lines.agg(F.count(F.lit(1)), F.sum("line")).first()
+    run = (dialect, float(damping), count, str(total))
+    path = f"{state_dir}/run"
+    if storage.committed(spark, path):
+        kept = tuple(storage.read_table(spark, path).first())
+        if kept != run:
+            raise ValueError(f"{state_dir} holds the rounds of another run: {kept}, not {run}")
+    else:
+        storage.write_table(spark.createDataFrame([run], "dialect string, damping double, lines long, hash string"), path)
+
+
 def run_rounds(
     spark: SparkSession,
     problem: RankProblem,
@@ -260,9 +303,11 @@ def link_rank(
     """
     if keep_every is None:
         keep_every = 1 if state_dir else 5
-    state_dir = state_dir or S.scratch_dir(spark, f"rank-{dialect}")
+    if state_dir:
+        claim_state(spark, state_dir, dump_lines, dialect, damping)
     build = raw_problem if dialect == "raw" else clean_problem
-    problem = build(spark, dump_lines, bucket_rows)
+    problem = build(spark, dump_lines, bucket_rows, state_dir)
+    state_dir = state_dir or S.scratch_dir(spark, f"rank-{dialect}")
     return run_rounds(spark, problem, state_dir, rounds, damping, keep_every)
 
 
@@ -276,8 +321,10 @@ def require_titles(dump_lines: DataFrame) -> None:
 
 def init_ranks(spark: SparkSession, dump_lines: DataFrame, dialect: str = "raw") -> DataFrame:
     """Seed ranks: m/N per raw title, or 1/N per linked clean title."""
-    build = raw_problem if dialect == "raw" else clean_problem
-    return build(spark, dump_lines).seed
+    parse = C.parsed_raw if dialect == "raw" else C.parsed_clean
+    parsed = parse(dump_lines).select("title", (F.size("links") > 0).alias("linked"))
+    parsed = storage.materialize(spark, parsed, "parsed-titles")
+    return raw_seed(parsed) if dialect == "raw" else clean_seed(parsed)
 
 
 def rank_contributions(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,14 +11,19 @@ from pyspark.sql.window import Window
 TIE_DECIMALS = 9
 
 
+def by_score(score: str = "score", name: str = "title") -> list[Column]:
+    """Sort order of a ranking: highest rounded score first, then by name."""
+    return [F.desc(F.round(F.col(score), TIE_DECIMALS)), F.asc(name)]
+
+
 def sort_by_score(ranking: DataFrame, score: str = "score", name: str = "title") -> DataFrame:
     """All rows, highest score first, equal scores by name (code-point order)."""
-    return ranking.orderBy(F.desc(score), F.asc(name))
+    return ranking.orderBy(*by_score(score, name))
 
 
 def top_k(ranking: DataFrame, k: int = 100, score: str = "score", name: str = "title") -> DataFrame:
     """The k highest rows; planned as a per-partition top-k and one merge."""
-    return ranking.orderBy(F.desc(score), F.asc(name)).limit(k)
+    return ranking.orderBy(*by_score(score, name)).limit(k)
 
 
 def top_k_with_ties(ranking: DataFrame, k: int = 100, score: str = "score", name: str = "title") -> DataFrame:
@@ -35,7 +40,7 @@ def top_k_with_ties(ranking: DataFrame, k: int = 100, score: str = "score", name
         .agg(F.min("__r").alias("__cut"))
     )
     kept = ranking.crossJoin(F.broadcast(kth)).filter(r >= F.col("__cut")).drop("__cut")
-    return kept.orderBy(F.desc(score), F.asc(name))
+    return kept.orderBy(*by_score(score, name))
 
 
 def top_k_per_group(

@@ -9,7 +9,9 @@ to ``output_path``; none keeps data on the driver.
 * ``search_job``          -- one query against a stored index, 'title<TAB>score'.
 
 The rank jobs keep each round in ``state_dir``; running a job again with the
-same ``state_dir`` after a stop resumes after the last completed round.
+same ``state_dir`` after a stop resumes after the last completed round, and
+writes its output even if no round was left.  A folder that holds the rounds of
+another input or other parameters is refused.
 """
 
 from __future__ import annotations
@@ -50,13 +52,7 @@ def link_rank_raw_job(
     if strict:
         RK.require_titles(lines)
     ranks = RK.link_rank(spark, lines, "raw", state_dir=state_dir, rounds=rounds, damping=damping)
-    if state_dir is not None and storage.committed(spark, f"{state_dir}/final"):
-        return
     storage.write_ranking(R.top_k(as_ranking(ranks), k), output_path, sep=" ")
-    if state_dir is not None:
-        spark.createDataFrame([(output_path,)], "output string").write.mode("overwrite").parquet(
-            f"{state_dir}/final"
-        )
 
 
 def link_rank_clean_job(
@@ -71,13 +67,7 @@ def link_rank_clean_job(
     """Clean-dialect ranking: every node as 'title<TAB>score' lines."""
     lines = dump.read_lines(spark, input_path, input_format)
     ranks = RK.link_rank(spark, lines, "clean", state_dir=state_dir, rounds=rounds, damping=damping)
-    if state_dir is not None and storage.committed(spark, f"{state_dir}/final"):
-        return
     storage.write_ranking(as_ranking(ranks), output_path, sep="\t")
-    if state_dir is not None:
-        spark.createDataFrame([(output_path,)], "output string").write.mode("overwrite").parquet(
-            f"{state_dir}/final"
-        )
 
 
 def build_index_job(

@@ -188,14 +188,14 @@ def link_rank_raw(spark, tables_dir):
     """Raw ranking job: writes the top-100 file and reads it back."""
     out = jobs.scratch(spark, "link-rank-raw")
     jobs.link_rank_raw_job(spark, f"{tables_dir}/dump_lines.parquet", out)
-    return storage.read_ranking(spark, out, sep=" ").select("title", "score")
+    return storage.read_ranking(spark, out, sep=" ").orderBy("pos").select("title", "score")
 
 
 def link_rank_clean(spark, tables_dir):
     """Clean ranking job: writes all nodes' ranks and reads them back."""
     out = jobs.scratch(spark, "link-rank-clean")
     jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out)
-    return storage.read_ranking(spark, out, sep="\t").select("title", "score")
+    return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 
 def link_rank_raw_resume(spark, tables_dir, state_dir: str | None = None):
@@ -203,7 +203,7 @@ def link_rank_raw_resume(spark, tables_dir, state_dir: str | None = None):
     state = state_dir or S.scratch_dir(spark, "rank-raw-resume")
     out = f"{state}/ranking"
     jobs.link_rank_raw_job(spark, f"{tables_dir}/dump_lines.parquet", out, state_dir=state)
-    return storage.read_ranking(spark, out, sep=" ").select("title", "score")
+    return storage.read_ranking(spark, out, sep=" ").orderBy("pos").select("title", "score")
 
 
 def link_rank_clean_resume(spark, tables_dir, state_dir: str | None = None):
@@ -211,7 +211,7 @@ def link_rank_clean_resume(spark, tables_dir, state_dir: str | None = None):
     state = state_dir or S.scratch_dir(spark, "rank-clean-resume")
     out = f"{state}/ranking"
     jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out, state_dir=state)
-    return storage.read_ranking(spark, out, sep="\t").select("title", "score")
+    return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 
 def top_k_with_ties(spark, tables_dir):
@@ -313,7 +313,7 @@ def search(spark, tables_dir, q: str | None = Q.DEFAULT_QUERY):
     jobs.build_index_job(spark, f"{tables_dir}/dump_lines.parquet", index_dir)
     out = jobs.scratch(spark, "search")
     jobs.search_job(spark, index_dir, out, q)
-    return storage.read_ranking(spark, out, sep="\t").select("title", "score")
+    return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 
 def search_with_rank(spark, tables_dir, q: str | None = Q.DEFAULT_QUERY):

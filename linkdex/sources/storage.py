@@ -7,12 +7,13 @@ short, which is what resumable jobs check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from linkdex import session as S
+from linkdex.operators.ranking import sort_by_score
 
 INDEX_SCHEMA = StructType(
     [
@@ -99,6 +100,22 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
+def one_line(text: str | Column) -> Column:
+    """Text without line breaks: backslashes are doubled, and a line feed or
+    carriage return becomes a backslash and a letter."""
+    out = F.replace(text if isinstance(text, Column) else F.col(text), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(out, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def many_lines(text: Column) -> Column:
+    """The text that was given to ``one_line``."""
+    parts = F.transform(
+        F.split(text, r"\\\\"),
+        lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")),
+    )
+    return F.array_join(parts, "\\")
+
+
 def write_index_text(index: DataFrame, path: str) -> None:
     """Store the index as lines ``term##&&##title<TAB>weight``.
 
@@ -106,7 +123,7 @@ def write_index_text(index: DataFrame, path: str) -> None:
     decimal form that reads back to the same double.
     """
     line = F.concat(
-        F.col("term"), F.lit(INDEX_TEXT_SEP), F.col("title"), F.lit("\t"), F.col("tfidf").cast("string")
+        one_line("term"), F.lit(INDEX_TEXT_SEP), one_line("title"), F.lit("\t"), F.col("tfidf").cast("string")
     )
     index.select(line.alias("value")).write.mode("overwrite").text(path)
 
@@ -119,8 +136,8 @@ def read_index_text(spark: SparkSession, path: str) -> DataFrame:
     """Parse the text form of the index back into typed postings."""
     lines = spark.read.text(path)
     return lines.select(
-        F.regexp_extract("value", _INDEX_LINE, 1).alias("term"),
-        F.regexp_extract("value", _INDEX_LINE, 2).alias("title"),
+        many_lines(F.regexp_extract("value", _INDEX_LINE, 1)).alias("term"),
+        many_lines(F.regexp_extract("value", _INDEX_LINE, 2)).alias("title"),
         F.regexp_extract("value", _INDEX_LINE, 3).cast("double").alias("tfidf"),
     )
 
@@ -130,7 +147,7 @@ def read_index_text(spark: SparkSession, path: str) -> DataFrame:
 
 def order_ranking(ranking: DataFrame) -> DataFrame:
     """Highest score first; equal scores by title in code-point order."""
-    return ranking.orderBy(F.desc("score"), F.asc("title"))
+    return sort_by_score(ranking)
 
 
 def write_ranking(ranking: DataFrame, path: str, sep: str = "\t") -> None:
@@ -140,7 +157,7 @@ def write_ranking(ranking: DataFrame, path: str, sep: str = "\t") -> None:
     the final pass that streams the sorted partitions into the single file
     runs in one task.
     """
-    line = F.concat(F.col("title"), F.lit(sep), F.col("score").cast("string"))
+    line = F.concat(one_line("title"), F.lit(sep), F.col("score").cast("string"))
     ordered = order_ranking(ranking.select("title", "score")).select(line.alias("value")).persist()
     try:
         ordered.count()
@@ -190,6 +207,6 @@ def read_ranking(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     lines = numbered_lines(spark, path)
     return lines.select(
         "pos",
-        F.regexp_extract("value", pattern, 1).alias("title"),
+        many_lines(F.regexp_extract("value", pattern, 1)).alias("title"),
         F.regexp_extract("value", pattern, 2).cast("double").alias("score"),
     )
