@@ -27,7 +27,7 @@ from linkdex.llm.arrays import _BASE, _BASE_INVERSE, _powers, mixed, runs, span_
 
 _SPACE, _END = 0x20, 0xFF
 _TABLE_SHIFT = np.uint64(44)
-_RUN_BYTES = 2 << 20
+_RUN_BYTES = 1 << 19
 _FIXED = float(1 << 30)
 _UNUSED = -1e8  # scores of pieces that encoding never yields
 
@@ -167,11 +167,12 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
     # pieces go first; they are the likeliest, so draws end early.
     first = np.zeros(n + 2, np.int64)
     np.cumsum(np.bincount(np.concatenate(source), minlength=n + 1), out=first[1:])
-    free, edges = first[:-1].copy(), np.empty((3, first[-1]), np.int64)
+    free, edges = first[:-1].copy(), np.empty((3, first[-1]), np.int32)
     for lists in zip(source[::-1], target[::-1], piece[::-1]):
         edges[:, free[lists[0]]] = lists
         free[lists[0]] += 1
     source, target, piece = edges
+    del sums, up, down, known, character, free, edges, spelled
 
     # Log weight of all paths from a node to the end of its word, from the end back.
     ends = np.flatnonzero(words == _END)
@@ -191,9 +192,12 @@ def lattice(words: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> La
     chance = np.exp(weight + total[target] - total[source])
     # Summed node by node, so that a word's numbers don't depend on its neighbours.
     upto, rank = chance.copy(), np.arange(len(source)) - first[source]
-    for i in range(1, int(rank.max()) + 1 if len(rank) else 0):
-        edges = np.flatnonzero(rank == i)
+    edges, i = np.flatnonzero(rank == 1), 1
+    while len(edges):
         upto[edges] += upto[edges - 1]
+        i += 1
+        edges = edges[edges + 1 < len(rank)] + 1
+        edges = edges[rank[edges] == i]
     upto[first[1:][np.diff(first) > 0] - 1] = 1.0
     others = np.where(np.diff(first)[source] > 1, np.maximum(1 - chance, 0), 0)
     return Lattice(words, starts, first, target, piece, chance, np.rint(np.log(np.maximum(chance, 1e-300)) * _FIXED).astype(np.int64), others, upto)
@@ -375,14 +379,14 @@ def decoder(vocabulary: Vocabulary):
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        ids = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        ids = column.flatten()
         rows = np.concatenate(([0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
         text = []
         # Some hundred thousand pieces at a time bound the memory.
         at = 0
         while at < len(rows) - 1:
             to = max(at + 1, int(np.searchsorted(rows, rows[at] + 500_000, "right")) - 1)
-            own = ids[rows[at] : rows[to]]
+            own = ids[int(rows[at]) : int(rows[to])].to_numpy(zero_copy_only=False)
             length = sizes[own]
             ends = np.concatenate(([0], np.cumsum(length)))
             data = letters[np.arange(ends[-1]) + np.repeat(begins[own] - ends[:-1], length)].tobytes()
