@@ -112,6 +112,20 @@ def posting_lists(tf: DataFrame, terms: list[str] | None = None) -> DataFrame:
     return grouped
 
 
+def posting_chunks(tf: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """(term, chunk, postings): posting lists in pieces of bounded size.
+
+    A term under more than ``chunk_rows`` titles is dealt over several chunks
+    by a hash of the title, so no row and no task holds a whole common term.
+    Postings are ordered by title within a chunk.
+    """
+    hot = S.hot_keys(document_frequency(tf), "term", "df", bucket_rows=chunk_rows)
+    dealt = S.salt_big_side(tf, "term", hot, spread=["title"])
+    return dealt.groupBy("term", F.col("salt").alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("title", "wf"))).alias("postings")
+    )
+
+
 def index_summary(dump_lines: DataFrame) -> DataFrame:
     """One row of size figures: lines, indexed lines, titles, tokens, terms,
     postings."""

@@ -154,7 +154,11 @@ def raw_problem(
     spark: SparkSession, dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS, state_dir: str | None = None
 ) -> RankProblem:
     """Raw dialect: N = non-blank lines, seeds m/N, all records every round."""
-    parsed = link_lists(spark, C.parsed_raw(dump_lines), state_dir)
+    return parsed_problem(spark, link_lists(spark, C.parsed_raw(dump_lines), state_dir), bucket_rows)
+
+
+def parsed_problem(spark: SparkSession, parsed: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> RankProblem:
+    """The raw dialect from stored (title, links) of every non-blank line."""
     records = parsed.filter(F.col("title").isNotNull())
     seed = raw_seed(parsed)
     nodes = records.select(

@@ -251,6 +251,11 @@ def posting_lists(spark, tables_dir, terms: list[str] | None = None):
     return I.posting_lists(I.term_frequency(_lines(spark, tables_dir)), terms)
 
 
+def posting_chunks(spark, tables_dir):
+    tf = I.term_frequency(_lines(spark, tables_dir))
+    return I.posting_chunks(storage.materialize(spark, tf, "term-frequency"))
+
+
 def index_summary(spark, tables_dir):
     return I.index_summary(_lines(spark, tables_dir))
 

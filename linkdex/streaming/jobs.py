@@ -11,9 +11,9 @@ Shape shared by every job:
   ``<table>/batch_id=<n>``, with overwrite.  A batch replayed after a stop
   rewrites the same folder, so a restart from the checkpoint neither loses
   nor doubles a row's effect.
-* Readers combine the per-batch folders: counts and term frequencies are
-  sums of deltas, snapshots take the newest row, rankings and indexes keep
-  one version per batch and readers take the newest committed one.
+* Readers combine the per-batch folders: counts, term frequencies and the
+  index are sums of deltas, snapshots take the newest row, and of rankings,
+  which are written as versions, readers take the newest committed one.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then
 stop, as a scheduled job); pass ``processing_time`` to run continuously, in
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkdex import session as S
 from linkdex.functions import text as T
 from linkdex.operators import corpus as C
 from linkdex.operators import index as I
@@ -170,8 +171,11 @@ def stream_term_frequency(
     return run(lines, checkpoint, handle, processing_time)
 
 
-def read_term_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_term_frequency(spark: SparkSession, out_dir: str, last_batch: int | None = None) -> DataFrame:
+    """Term counts per title over all batches, or those up to ``last_batch``."""
     deltas = read_batches(spark, out_dir, "term string, title string, tf bigint")
+    if last_batch is not None:
+        deltas = deltas.filter(F.col("batch_id") <= last_batch)
     tf = deltas.groupBy("term", "title").agg(F.sum("tf").cast("long").alias("tf"))
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
@@ -281,27 +285,36 @@ def stream_link_rank_refresh(
     spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_trigger: int | None = None,
     processing_time: str | None = None, k: int = RK.TOP_K,
 ) -> StreamingQuery:
-    """Append new lines to a corpus table and rewrite the raw top-k ranking.
+    """Collect the links of arriving lines and rewrite the raw top-k ranking.
 
-    Ranks depend on the whole graph, so each batch reruns the rounds over the
-    corpus seen so far and writes a new ranking version.
+    Each batch is parsed once and adds its link lists to a table.  Ranks
+    depend on the whole graph, so they are refreshed once, after a run has
+    taken in all that had arrived.  A query that runs on, with
+    ``processing_time``, only collects; call ``refresh_link_rank`` on a
+    schedule then.
     """
     lines = unique_lines(dump_stream(spark, source, files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/corpus", batch_id)
-        corpus = read_batches(spark, f"{out_dir}/corpus", "dump_file string, line_no bigint, line string, batch_at timestamp")
-        ranks = RK.link_rank(
-            spark,
-            corpus.drop("batch_id"),
-            "raw",
-            state_dir=f"{out_dir}/rounds/batch_id={batch_id}",
-            keep_every=5,
-        )
-        top = R.top_k(ranks.select(F.col("node").alias("title"), F.col("rank").alias("score")), k)
-        write_batch(top, f"{out_dir}/ranking", batch_id)
+        write_batch(C.parsed_raw(batch).select("title", "links"), f"{out_dir}/link-lists", batch_id)
 
-    return run(lines, checkpoint, handle, processing_time)
+    query = run(lines, checkpoint, handle, processing_time)
+    if not processing_time:
+        refresh_link_rank(spark, out_dir, k)
+    return query
+
+
+def refresh_link_rank(spark: SparkSession, out_dir: str, k: int = RK.TOP_K) -> None:
+    """Write the ranking of all link lists collected so far as a new version."""
+    newest = latest_version(spark, f"{out_dir}/link-lists")
+    if newest is None:
+        return
+    batch_id = int(newest.rsplit("=", 1)[1])
+    parsed = read_batches(spark, f"{out_dir}/link-lists", "title string, links array<string>")
+    problem = RK.parsed_problem(spark, parsed.filter(F.col("batch_id") <= batch_id))
+    ranks = RK.run_rounds(spark, problem, S.scratch_dir(spark, "rank-refresh"), keep_every=5)
+    top = R.top_k(ranks.select(F.col("node").alias("title"), F.col("rank").alias("score")), k)
+    write_batch(top, f"{out_dir}/ranking", batch_id)
 
 
 def read_latest_ranking(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -317,9 +330,10 @@ def stream_index_refresh(
 ) -> StreamingQuery:
     """Keep the stored index equal to the index of every line seen so far.
 
-    Each batch writes its term-frequency and line-count deltas, then the
-    index is rebuilt from the summed deltas, since every weight depends on
-    the growing N and on each term's df.
+    Every weight depends on the growing N and on its term's df, so the index
+    is stored as term frequencies and line counts, to which a batch only adds
+    its own; ``read_latest_index`` applies the weights.  The count is written
+    last and marks the batch as complete.
     """
     lines = unique_lines(dump_stream(spark, source, files_per_trigger))
 
@@ -328,15 +342,15 @@ def stream_index_refresh(
         write_batch(I.term_frequency(batch).select("term", "title", "tf"), f"{out_dir}/tf", batch_id)
         write_batch(C.count_documents(batch), f"{out_dir}/n", batch_id)
         batch.unpersist()
-        n = read_count(spark, f"{out_dir}/n").first()["n"]
-        tf = read_term_frequency(spark, f"{out_dir}/tf")
-        storage.write_index(I.tfidf_weights(tf, n), f"{out_dir}/index/batch_id={batch_id}")
 
     return run(lines, checkpoint, handle, processing_time)
 
 
 def read_latest_index(spark: SparkSession, out_dir: str) -> DataFrame:
-    path = latest_version(spark, f"{out_dir}/index")
-    if path is None:
+    """The weighted index of all complete batches: (term, title, tfidf)."""
+    if latest_version(spark, f"{out_dir}/n") is None:
         return spark.createDataFrame([], storage.INDEX_SCHEMA)
-    return storage.read_index(spark, path)
+    counted = read_batches(spark, f"{out_dir}/n", "n bigint")
+    n, last = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.max("batch_id")).first()
+    tf = storage.materialize(spark, read_term_frequency(spark, f"{out_dir}/tf", last), "term-frequency")
+    return I.tfidf_weights(tf, n)

@@ -98,6 +98,34 @@ def test_posting_lists_filtered(spark):
     assert len(rows) == 1 and [p.title for p in rows[0].postings] == ["A", "B", "C"]
 
 
+def test_posting_chunks_hold_every_posting_once(spark):
+    tf = I.term_frequency(lines_df(spark, [page(f"T{i:02}", "dog" if i else "dog cat") for i in range(40)]))
+    rows = I.posting_chunks(tf, chunk_rows=10).collect()
+    dog = [r for r in rows if r.term == "dog"]
+    assert len(dog) > 1 and max(len(r.postings) for r in dog) < 40
+    assert all([p.title for p in r.postings] == sorted(p.title for p in r.postings) for r in rows)
+    got = sorted((r.term, p.title, p.wf) for r in rows for p in r.postings)
+    assert got == sorted((r.term, r.title, r.wf) for r in tf.collect())
+
+
+def test_common_words_are_answered_from_heavy_postings(spark, monkeypatch):
+    # Made-up pages: all hold both words, few hold them often.
+    lines = [page(f"T{i:03}", "dog cat " + "dog " * (i % 50 == 0) * 9 + "cat " * (i % 60 == 0) * 9) for i in range(300)]
+    index = I.build_index(lines_df(spark, lines)).cache()
+    queries = spark.createDataFrame([(1, "dog cat")], "query_id bigint, query string")
+    read, score = [], Q._score_titles
+
+    def counted(titles, *rest):
+        read.append(titles.count())
+        return score(titles, *rest)
+
+    monkeypatch.setattr(Q, "_score_titles", counted)
+    got = Q.batch_search(index, queries, k=3, per_term=3).collect()
+    assert len(read) == 2 and max(read) < 30
+    full = Q.batch_search(index, queries, k=3, per_term=0).collect()
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in full)
+
+
 def test_salted_idf_join_is_exact(spark):
     plain = weights(I.build_index(lines_df(spark, CORPUS)))
     salted = weights(I.build_index(lines_df(spark, CORPUS), bucket_rows=1))

@@ -3,10 +3,14 @@ checkpoints, end equal to the batch jobs."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from linkdex import session as S
 from linkdex.operators import corpus as C
 from linkdex.operators import index as I
 from linkdex.operators import ingest as IG
+from linkdex.operators import rank as RK
+from linkdex.operators import ranking as R
 from linkdex.sources import dump
 from linkdex.streaming import jobs as ST
 from tests.conftest import assert_same_rows
@@ -59,6 +63,33 @@ def test_index_refresh_follows_growing_n(spark, data_dir):
     assert_same_rows(ST.read_latest_index(spark, out).collect(), I.build_index(src).collect())
 
 
+def test_rank_refresh_after_restart(spark, data_dir):
+    src, folder, _, redelivered = landing(spark, data_dir)
+    out = S.scratch_dir(spark, "stream-rank")
+    ST.stream_link_rank_refresh(spark, folder, out, f"{out}/ck", files_per_trigger=1, k=5)
+    redelivered.coalesce(1).write.mode("append").parquet(folder)
+    ST.stream_link_rank_refresh(spark, folder, out, f"{out}/ck", files_per_trigger=1, k=50)
+    ranks = RK.link_rank(spark, src, "raw").withColumnsRenamed({"node": "title", "rank": "score"})
+    assert_same_rows(ST.read_latest_ranking(spark, out).collect(), R.top_k(ranks, 50).collect())
+
+
+def test_late_revisions_are_dropped(spark):
+    out = S.scratch_dir(spark, "stream-daily")
+
+    def deliver(*revisions):
+        # Made-up lines for the test.
+        text = "<page><title>T</title><revision><id>{0}</id><timestamp>{1}T12:00:00Z</timestamp></revision></page>"
+        rows = [("f", n, text.format(n, day), None) for n, day in revisions]
+        lines = spark.createDataFrame(rows, "dump_file string, line_no bigint, line string, batch_at timestamp")
+        lines.coalesce(1).write.mode("append").parquet(f"{out}/in")
+        ST.stream_revisions_per_day(spark, f"{out}/in", f"{out}/daily", f"{out}/ck")
+
+    deliver((1, "2024-01-01"), (2, "2024-01-10"))
+    deliver((3, "2024-01-02"), (4, "2024-01-10"), (4, "2024-01-10"), (5, "2024-01-11"))
+    days = ST.read_revisions_per_day(spark, f"{out}/daily").select(F.dayofmonth("day").alias("day"), "revisions")
+    assert {r.day: r.revisions for r in days.collect()} == {1: 1, 10: 2, 11: 1}
+
+
 def test_latest_revisions_stream(spark, data_dir):
     src, folder, _, _ = landing(spark, data_dir)
     out = S.scratch_dir(spark, "stream-snap")
