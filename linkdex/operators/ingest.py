@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkdex import session as S
@@ -198,12 +198,18 @@ _REV_ID = r"(?s)<revision>.*?<id>(.*?)</id>"
 _REV_TS = r"(?s)<timestamp>(.*?)</timestamp>"
 SNAPSHOT_COLUMNS = ["title", "rev_id", "rev_ts", "dump_file", "line_no", "line"]
 
+# What makes a revision newer, in this order.  The hash stands for the text, so
+# that revisions can be compared without it.
+_NEWER = ["rev_ts", "rev_id", "dump_file", "line_no", "line_hash"]
+_STORED = "title string, rev_id bigint, rev_ts timestamp, dump_file string, line_no bigint, line string, line_hash bigint"
+
 
 def revisions(dump_lines: DataFrame) -> DataFrame:
-    """Accepted lines with a parsed revision id and timestamp (UTC).
+    """(title, rev_ts, rev_id, dump_file, line_no, line_hash) of accepted lines.
 
-    Lines lacking either are skipped.  Copies are not removed: taking the
-    newest revision is idempotent, so they cannot change the result.
+    Timestamps are UTC.  Lines lacking an id or a timestamp are skipped.
+    Copies are not removed: taking the newest revision is idempotent, so they
+    cannot change the result.
     """
     rows = dump_lines.filter(~T.is_blank("line")).select(
         T.raw_title("line").alias("title"),
@@ -211,61 +217,91 @@ def revisions(dump_lines: DataFrame) -> DataFrame:
         F.try_to_timestamp(T.first_match("line", _REV_TS), F.lit("yyyy-MM-dd'T'HH:mm:ssX")).alias("rev_ts"),
         "dump_file",
         "line_no",
-        "line",
+        F.xxhash64("line").alias("line_hash"),
     )
     rows = rows.withColumn(
         "rev_id", F.when(F.length("id_digits") > 0, F.expr("try_cast(id_digits AS BIGINT)"))
     )
     return rows.filter(
         F.col("title").isNotNull() & F.col("rev_id").isNotNull() & F.col("rev_ts").isNotNull()
-    ).select(*SNAPSHOT_COLUMNS)
+    ).select("title", *_NEWER)
 
 
 def newest_per_title(rows: DataFrame) -> DataFrame:
-    """One row per title: greatest (rev_ts, rev_id, dump_file, line_no).
+    """(title, newest): the greatest revision of each title, without its text.
 
     ``max`` of a struct is combined map-side, so a title with a large share of
     all revisions sends one candidate per task to the shuffle.
     """
-    best = rows.groupBy("title").agg(
-        F.max(F.struct("rev_ts", "rev_id", "dump_file", "line_no", "line")).alias("m")
+    return rows.groupBy("title").agg(F.max(F.struct(*_NEWER)).alias("newest"))
+
+
+def with_text(newest: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """``newest_per_title`` rows with the line they came from.
+
+    Where few titles are asked for, their list is broadcast and no other text
+    leaves its scan.
+    """
+    stored = storage.materialize(newest.sparkSession, newest, "newest-revisions")
+    lines = dump_lines.select("dump_file", "line_no", "line", F.xxhash64("line").alias("line_hash"))
+    same = [F.col(c).eqNullSafe(F.col(f"newest.{c}")) for c in ("dump_file", "line_no", "line_hash")]
+    found = lines.join(S.broadcast_if_small(stored), same).select(
+        "title", "newest.rev_id", "newest.rev_ts", "dump_file", "line_no", "line", "line_hash"
     )
-    return best.select("title", "m.rev_id", "m.rev_ts", "m.dump_file", "m.line_no", "m.line")
+    # A line that was delivered more than once is found more than once.
+    copy = F.row_number().over(Window.partitionBy("title").orderBy("line_hash"))
+    return found.withColumn("copy", copy).filter("copy = 1").drop("copy")
 
 
-def merge_revisions(snapshot: DataFrame | None, batch_lines: DataFrame) -> DataFrame:
-    """The snapshot after merging one delivery batch (commutative, idempotent)."""
-    candidates = revisions(batch_lines)
-    if snapshot is not None:
-        candidates = snapshot.select(*SNAPSHOT_COLUMNS).unionByName(candidates)
-    return newest_per_title(candidates)
+def newest_revisions(dump_lines: DataFrame) -> DataFrame:
+    """One row per title: the line with the greatest (rev_ts, rev_id, dump_file, line_no)."""
+    return with_text(newest_per_title(revisions(dump_lines)), dump_lines).select(*SNAPSHOT_COLUMNS)
 
 
-def _versions(spark: SparkSession, snapshot_dir: str) -> list[str]:
-    names = sorted(d for d in storage.list_dirs(spark, snapshot_dir) if d.startswith("v="))
+def _merges(spark: SparkSession, snapshot_dir: str) -> list[str]:
+    names = sorted(d for d in storage.list_dirs(spark, snapshot_dir) if d.startswith("merge="))
     return [d for d in names if storage.committed(spark, f"{snapshot_dir}/{d}")]
 
 
+def _read_merges(spark: SparkSession, snapshot_dir: str, merges: list[str]) -> DataFrame:
+    reader = spark.read.schema(f"{_STORED}, merge int").option("basePath", snapshot_dir)
+    return reader.parquet(*(f"{snapshot_dir}/{m}" for m in merges))
+
+
 def read_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame | None:
-    """The latest committed version of a snapshot table, or None."""
-    versions = _versions(spark, snapshot_dir)
-    if not versions:
+    """The newest revision of every title, or None before the first merge.
+
+    A merge stores only rows newer than all before it, so of a title's rows the
+    one of the last merge counts.  Finding the outdated ones takes titles only.
+    To drop them from storage, write the result to a new folder.
+    """
+    merges = _merges(spark, snapshot_dir)
+    if not merges:
         return None
-    return spark.read.parquet(f"{snapshot_dir}/{versions[-1]}").select(*SNAPSHOT_COLUMNS)
+    rows = _read_merges(spark, snapshot_dir, merges)
+    if len(merges) > 1:
+        last = F.max("merge").over(Window.partitionBy("title"))
+        outdated = rows.select("title", "merge", last.alias("last")).filter("merge < last").select("title", "merge")
+        outdated = storage.materialize(spark, outdated, "outdated-revisions")
+        rows = rows.join(S.broadcast_if_small(outdated), ["title", "merge"], "left_anti")
+    return rows.select(*SNAPSHOT_COLUMNS)
 
 
-def upsert_batch(spark: SparkSession, batch_lines: DataFrame, snapshot_dir: str) -> DataFrame:
+def upsert_batch(spark: SparkSession, batch_lines: DataFrame, snapshot_dir: str) -> None:
     """Merge a delivery batch into the snapshot table at ``snapshot_dir``.
 
-    Each merge writes a new version folder and readers take the newest
-    committed one, so a merge cut short leaves the previous version intact.
+    The merge adds a folder with those revisions that are newer than what the
+    table holds, and rewrites nothing; of the table it reads all but the text.
+    Batches may come in any order; one that comes again adds no row.  Readers
+    skip the folder of a merge cut short, and the next merge replaces it.
     """
-    versions = _versions(spark, snapshot_dir)
-    nxt = int(versions[-1][2:]) + 1 if versions else 1
-    merged = merge_revisions(read_snapshot(spark, snapshot_dir), batch_lines)
-    path = f"{snapshot_dir}/v={nxt:08d}"
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    merges = _merges(spark, snapshot_dir)
+    newest = newest_per_title(revisions(batch_lines))
+    if merges:
+        held = newest_per_title(_read_merges(spark, snapshot_dir, merges)).withColumnRenamed("newest", "held")
+        newest = newest.join(held, "title", "left").filter("held IS NULL OR newest > held").drop("held")
+    number = int(merges[-1].split("=")[1]) + 1 if merges else 1
+    with_text(newest, batch_lines).write.mode("overwrite").parquet(f"{snapshot_dir}/merge={number:08d}")
 
 
 def snapshot_lines(snapshot: DataFrame) -> DataFrame:

@@ -397,10 +397,9 @@ def _snapshot(spark, tables_dir, delivery_groups: int = 3) -> DataFrame:
     group = F.pmod(F.xxhash64("batch_at"), F.lit(delivery_groups))
     snap_dir = S.scratch_dir(spark, "revisions")
     order = list(range(delivery_groups)) + [0]
-    snap = None
     for g in order:
-        snap = IG.upsert_batch(spark, lines.filter(group == g), snap_dir)
-    return snap
+        IG.upsert_batch(spark, lines.filter(group == g), snap_dir)
+    return IG.read_snapshot(spark, snap_dir)
 
 
 def upsert_latest_revisions(spark, tables_dir):

@@ -4,11 +4,13 @@ survive a stop, and the newest-revision snapshot."""
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
 from linkdex import session as S
 from linkdex.operators import ingest as IG
+from linkdex.sources import dump
 from tests.conftest import assert_same_rows
 
 TS = datetime.datetime(2025, 1, 1)
@@ -74,10 +76,33 @@ def test_incremental_load_survives_stop(spark):
 
 def test_snapshot_merge_is_order_free_and_idempotent(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    once = IG.merge_revisions(None, df).collect()
+    once = IG.newest_revisions(df).collect()
     assert {r.title: r.rev_id for r in once} == {"A": 2, "B": 7}
     snap = S.scratch_dir(spark, "snap")
     IG.upsert_batch(spark, df.filter("dump_file = 'f2'"), snap)
     IG.upsert_batch(spark, df.filter("dump_file = 'f1'"), snap)
     IG.upsert_batch(spark, df.filter("dump_file = 'f2'"), snap)
     assert_same_rows(IG.read_snapshot(spark, snap).collect(), once)
+
+
+def test_snapshot_merge_stores_only_newer_revisions(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    # A newer revision of one title, delivered twice, in a file without a name.
+    late = spark.createDataFrame([(None, 1, rev("A", 3, "2024-05-01T00:00:00Z"), TS)] * 2, SCHEMA)
+    snap = S.scratch_dir(spark, "snap-growth")
+    for batch in (df.filter("dump_file = 'f1'"), df, df, late):
+        IG.upsert_batch(spark, batch, snap)
+    stored = spark.read.parquet(snap).groupBy("merge").count().collect()
+    assert {r["merge"]: r["count"] for r in stored} == {1: 1, 2: 2, 4: 1}
+    assert {r.title: r.rev_id for r in IG.read_snapshot(spark, snap).collect()} == {"A": 3, "B": 7}
+
+
+def test_newest_revisions_are_chosen_without_their_text(spark, data_dir):
+    lines = dump.read_dump_lines(spark, f"{data_dir}/sf0.001/dump_lines.parquet")
+    snap = S.scratch_dir(spark, "snap-plan")
+    IG.upsert_batch(spark, lines, snap)
+    IG.upsert_batch(spark, lines, snap)
+    chosen = IG.newest_per_title(IG.revisions(lines))
+    for df in (chosen, IG.newest_revisions(lines), IG.read_snapshot(spark, snap)):
+        steps = df._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [s for s in steps if "Aggregate" in s and re.search(r"\bline#", s)]

@@ -94,4 +94,4 @@ def test_latest_revisions_stream(spark, data_dir):
     src, folder, _, _ = landing(spark, data_dir)
     out = S.scratch_dir(spark, "stream-snap")
     ST.stream_latest_revisions(spark, folder, out, f"{out}/ck", files_per_trigger=1)
-    assert_same_rows(IG.read_snapshot(spark, out).collect(), IG.merge_revisions(None, src).collect())
+    assert_same_rows(IG.read_snapshot(spark, out).collect(), IG.newest_revisions(src).collect())
