@@ -127,3 +127,27 @@ def namespace_prefix(name: Column | str) -> Column:
     """Text before the first ':' of a title, or null when it has none."""
     c = _col(name)
     return F.when(F.instr(c, ":") > 0, F.substring_index(c, ":", 1))
+
+
+def plain_name(text: Column) -> Column:
+    """Page name in a link or title: without label and section, '_' as a space."""
+    name = F.substring_index(F.substring_index(text, "|", 1), "#", 1)
+    return trim_control(F.replace(name, F.lit("_"), F.lit(" ")))
+
+
+def canonical_name(name: Column, aliases: Column) -> Column:
+    """``plain_name`` as the page itself is called: a listed namespace prefix in
+    its canonical form, any other name with a capital first letter.
+
+    ``aliases`` is a map from prefix to canonical prefix.
+    """
+    prefix = F.substring_index(name, ":", 1)
+    canonical = F.when(F.instr(name, ":") > 0, F.try_element_at(aliases, prefix))
+    capital = F.concat(F.upper(F.substr(name, F.lit(1), F.lit(1))), F.substr(name, F.lit(2)))
+    return F.coalesce(F.concat(canonical, F.substr(name, F.length(prefix) + 1)), capital)
+
+
+def page_names(texts: Column, aliases: Column) -> Column:
+    """Names that an array of link texts leads to, in order; empty ones go."""
+    names = F.transform(F.transform(texts, plain_name), lambda n: canonical_name(n, aliases))
+    return F.filter(names, lambda n: n != F.lit(""))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkdex import session as S
@@ -200,12 +200,13 @@ SNAPSHOT_COLUMNS = ["title", "rev_id", "rev_ts", "dump_file", "line_no", "line"]
 
 # What makes a revision newer, in this order.  The hash stands for the text, so
 # that revisions can be compared without it.
-_NEWER = ["rev_ts", "rev_id", "dump_file", "line_no", "line_hash"]
+NEWER = ["rev_ts", "rev_id", "dump_file", "line_no", "line_hash"]
 _STORED = "title string, rev_id bigint, rev_ts timestamp, dump_file string, line_no bigint, line string, line_hash bigint"
 
 
-def revisions(dump_lines: DataFrame) -> DataFrame:
-    """(title, rev_ts, rev_id, dump_file, line_no, line_hash) of accepted lines.
+def revisions(dump_lines: DataFrame, **parsed: Column) -> DataFrame:
+    """(title, rev_ts, rev_id, dump_file, line_no, line_hash) of accepted lines,
+    and a column for each expression on the line in ``parsed``.
 
     Timestamps are UTC.  Lines lacking an id or a timestamp are skipped.
     Copies are not removed: taking the newest revision is idempotent, so they
@@ -218,13 +219,14 @@ def revisions(dump_lines: DataFrame) -> DataFrame:
         "dump_file",
         "line_no",
         F.xxhash64("line").alias("line_hash"),
+        *(column.alias(name) for name, column in parsed.items()),
     )
     rows = rows.withColumn(
         "rev_id", F.when(F.length("id_digits") > 0, F.expr("try_cast(id_digits AS BIGINT)"))
     )
     return rows.filter(
         F.col("title").isNotNull() & F.col("rev_id").isNotNull() & F.col("rev_ts").isNotNull()
-    ).select("title", *_NEWER)
+    ).select("title", *NEWER, *parsed)
 
 
 def newest_per_title(rows: DataFrame) -> DataFrame:
@@ -233,7 +235,7 @@ def newest_per_title(rows: DataFrame) -> DataFrame:
     ``max`` of a struct is combined map-side, so a title with a large share of
     all revisions sends one candidate per task to the shuffle.
     """
-    return rows.groupBy("title").agg(F.max(F.struct(*_NEWER)).alias("newest"))
+    return rows.groupBy("title").agg(F.max(F.struct(*NEWER)).alias("newest"))
 
 
 def with_text(newest: DataFrame, dump_lines: DataFrame) -> DataFrame:

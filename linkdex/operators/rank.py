@@ -114,19 +114,25 @@ def prepare_weights(
     return Weights(table=table, hot=hot, silent=silent, partitions=p)
 
 
-def propagate(ranks: DataFrame, weights: Weights, damping: float = DAMPING) -> DataFrame:
-    """One round: every node's new rank from the ranks of its sources."""
-    r = ranks.withColumnRenamed("node", "src")
+def along_edges(nodes: DataFrame, weights: Weights) -> DataFrame:
+    """Every edge that leaves one of ``nodes``, with the node's columns.
+
+    Only the nodes are shuffled; the edges stay where they are.
+    """
+    r = nodes.withColumnRenamed("node", "src")
     keys = ["src"]
     if weights.hot is not None:
         r = S.salt_small_side(r, "src", weights.hot)
         keys = ["src", "salt"]
     r = r.repartition(weights.partitions, *keys)
     # Both sides are hash partitioned alike, so a shuffle-hash join built on
-    # the ranks needs no exchange and no sort of the edges.
-    shares = weights.table.join(r.hint("shuffle_hash"), keys).select(
-        "dst", (F.col("rank") * F.col("w")).alias("share")
-    )
+    # the nodes needs no exchange and no sort of the edges.
+    return weights.table.join(r.hint("shuffle_hash"), keys)
+
+
+def propagate(ranks: DataFrame, weights: Weights, damping: float = DAMPING) -> DataFrame:
+    """One round: every node's new rank from the ranks of its sources."""
+    shares = along_edges(ranks, weights).select("dst", (F.col("rank") * F.col("w")).alias("share"))
     received = shares.groupBy("dst").agg(F.sum("share").alias("s"))
     updated = received.select(
         F.col("dst").alias("node"), (F.col("s") * damping + (1.0 - damping)).alias("rank")

@@ -17,12 +17,16 @@ from linkdex.operators import corpus as C
 from linkdex.operators import graph as G
 from linkdex.operators import index as I
 from linkdex.operators import ingest as IG
+from linkdex.operators import link_graph as LG
+from linkdex.operators import link_history as LH
+from linkdex.operators import link_paths as LP
 from linkdex.operators import namespace as NS
 from linkdex.operators import rank as RK
 from linkdex.operators import ranking as R
 from linkdex.operators import query_log as QL
 from linkdex.operators import search as Q
 from linkdex.operators import sketch as SK
+from linkdex.operators import spelling as SP
 from linkdex.plans import jobs
 from linkdex.sources import dump, storage
 from linkdex.streaming import jobs as ST
@@ -138,6 +142,35 @@ def dedupe_adjacency(spark, tables_dir):
     return G.dedupe_adjacency(C.adjacency_clean(_lines(spark, tables_dir)).select("title", "links"))
 
 
+def _link_graph(spark, tables_dir) -> LG.LinkGraph:
+    out = jobs.scratch(spark, "link-graph")
+    return LG.resolve_link_graph(spark, _lines(spark, tables_dir), _namespaces(spark, tables_dir), out)
+
+
+def resolved_link_graph(spark, tables_dir):
+    """Link graph job: writes pages, redirects, redirect loops and edges, and
+    returns the edges read back."""
+    return _link_graph(spark, tables_dir).edges
+
+
+def clicks_to_target(spark, tables_dir, target: str = "Category:Extant species"):
+    graph = _link_graph(spark, tables_dir)
+    return LP.clicks_to_target(graph.ordinary_pages, graph.edges, target)
+
+
+def hubs_and_authorities(spark, tables_dir):
+    return LP.hubs_and_authorities(_link_graph(spark, tables_dir).edges)
+
+
+def related_pages(spark, tables_dir):
+    graph = _link_graph(spark, tables_dir)
+    return LP.related_pages(LG.resolved_links(graph.pages, graph.redirects))
+
+
+def link_history(spark, tables_dir):
+    return LH.link_history(_lines(spark, tables_dir))
+
+
 # --- ranks -------------------------------------------------------------------
 
 
@@ -335,18 +368,23 @@ def batch_search(spark, tables_dir):
 
 
 def zero_hit_queries(spark, tables_dir):
-    return Q.zero_hit_queries(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
+    return Q.zero_hit_queries(I.term_frequency(_lines(spark, tables_dir)), _queries(spark, tables_dir))
 
 
 def query_log_sessions(spark, tables_dir):
     """Search sessions (30-minute gaps) with their zero-hit searches."""
     queries = _queries(spark, tables_dir)
-    zero = Q.zero_hit_queries(_stored_index(spark, tables_dir), queries).select("query_id")
+    zero = Q.zero_hit_queries(I.term_frequency(_lines(spark, tables_dir)), queries).select("query_id")
     return QL.query_log_sessions(queries, zero)
 
 
 def query_word_hits(spark, tables_dir):
-    return Q.query_word_hits(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
+    return Q.query_word_hits(I.term_frequency(_lines(spark, tables_dir)), _queries(spark, tables_dir))
+
+
+def spelling_suggestions(spark, tables_dir):
+    postings = storage.materialize(spark, I.term_frequency(_lines(spark, tables_dir)), "term-frequency")
+    return SP.spelling_suggestions(Q.query_word_hits(postings, _queries(spark, tables_dir)), I.document_frequency(postings))
 
 
 # --- loading -------------------------------------------------------------------

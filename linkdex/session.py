@@ -127,3 +127,11 @@ def skew_safe_join(
     b = salt_big_side(big, on, hot, spread=big.columns)
     s = salt_small_side(small, on, hot)
     return b.join(s, [on, "salt"], how).drop("salt")
+
+
+def lookup_join(big: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``big`` to a table with one row per key: broadcast when a count
+    proves it small, else shuffled with hot keys of ``big`` spread out."""
+    if table.count() <= BROADCAST_MAX_ROWS:
+        return big.join(F.broadcast(table), on, how)
+    return skew_safe_join(big, table, on, how)
