@@ -78,3 +78,11 @@ def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = segment_texts(_read(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
     decoded = decode_pieces(F.try_element_at("segmentations", F.lit(1))["ids"], vocabulary)
     return found.withColumn("exact", decoded.eqNullSafe(F.col("text"))).drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    from linkdex.llm.main_text import extract_main_text
+
+    found = extract_main_text(_read(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
