@@ -86,3 +86,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     found = extract_main_text(_read(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, with a digest of the groups."""
+    from linkdex.llm.token_alignment import align_tokens, link_scores, load_vocabularies
+
+    vocabularies = load_vocabularies()
+    aligned = align_tokens(_read(spark, tables_dir, "documents"), vocabularies)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = link_scores(aligned.withColumn("groups_sha256", digest).drop("groups"), vocabularies)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
