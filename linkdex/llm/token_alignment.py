@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -34,7 +35,7 @@ from linkdex.llm.common import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Aligned windows are forgotten when they hold this many tokens.
-KEPT_TOKENS = 1_000_000
+KEPT_TOKENS = 500_000
 
 # Id pairs whose counts are sent to every task, the most frequent ones: 17
 # bytes each.  Texts with rarer pairs get those counts by a join.
@@ -103,46 +104,44 @@ class Windows:
     """Alignments of windows, by number."""
 
     def __init__(self, a: Side, b: Side) -> None:
-        self.a, self.b = a, b
+        self.lengths_a, self.lengths_b, self.size = a.lengths.tolist(), b.lengths.tolist(), len(b.tokens)
+        self.kind = link_type(len(a.tokens), len(b.tokens)).char
+        self.names = list(map(str, range(max(len(a.tokens), len(b.tokens)))))
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[tuple, int] = {}
         self.groups: list[str] = []
-        self.group_counts: list[int] = []
-        self.links: list[list[int]] = []
+        self.links: list[bytes] = []
         self.tokens = 0
 
-    def number(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
-        """Number of the window that holds the tokens ``a`` and ``b``."""
-        found = self.numbers.get((a, b))
-        if found is None:
-            found = self.numbers[a, b] = len(self.groups)
-            self._align(a, b)
-            self.tokens += len(a) + len(b)
-        return found
-
-    def _align(self, a: tuple[int, ...], b: tuple[int, ...]) -> None:
-        lengths_a, lengths_b = self.a.lengths, self.b.lengths
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
+    def align(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
+        """Align the window of the tokens ``a`` and ``b``; returns its number."""
+        lengths_a, lengths_b, names, size = self.lengths_a, self.lengths_b, self.names, self.size
+        links, group, i, j, from_b = [], names[a[0]], 0, 0, 0
         end_a, end_b = lengths_a[a[0]], lengths_b[b[0]]
         while True:
-            links.append(a[i] * len(self.b.tokens) + b[j])
-            next_a, next_b = end_a <= end_b, end_b <= end_a
-            if next_a and next_b:
-                groups.append(",".join(map(str, a[from_a : i + 1])) + "|" + ",".join(map(str, b[from_b : j + 1])))
-                from_a, from_b = i + 1, j + 1
-                if from_a == len(a):
-                    break
-            if next_a:
+            links.append(a[i] * size + b[j])
+            if end_a < end_b:
+                i += 1
+                end_a += lengths_a[a[i]]
+                group += "," + names[a[i]]
+                continue
+            j += 1
+            if end_a == end_b:
+                group += "|" + ",".join([names[x] for x in b[from_b:j]])
                 i += 1
+                if i == len(a):
+                    break
+                from_b = j
                 end_a += lengths_a[a[i]]
-            if next_b:
-                j += 1
-                end_b += lengths_b[b[j]]
-        self.groups.append(";".join(groups))
-        self.group_counts.append(len(groups))
-        self.links.append(links)
+                group += ";" + names[a[i]]
+            end_b += lengths_b[b[j]]
+        number = self.numbers[a, b] = len(self.groups)
+        self.groups.append(group)
+        self.links.append(array(self.kind, links).tobytes())
+        self.tokens += len(a) + len(b)
+        return number
 
 
 def _cuts(a: np.ndarray, b: np.ndarray, sides: tuple[Side, Side]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,51 +160,53 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabularies: Vocabularies) -> I
     for token, i in vocabularies.merges.items():
         tokens_a[i] = token
     sides = Side(tokens_a), Side(piece_bytes(pieces))
-    known, kind = Windows(*sides), link_type(len(tokens_a), len(sides[1].tokens))
+    known, tokens_b = Windows(*sides), sides[1].tokens
+    wide = link_type(len(tokens_a), len(tokens_b)).itemsize
     for batch in batches:
         for at, to in runs(batch.column(1), 2 << 20):
             texts = batch.column(1).slice(at, to - at).to_pylist()
             ids = []
             for text, b in zip(texts, pieces.encode([t or "" for t in texts], num_threads=1)):
-                a = encode(" " + text) if text else []
-                whole = (" " + (text or "")).encode()
-                same = all(b"".join(map(s.tokens.__getitem__, t)) == whole for s, t in zip(sides, (a, b)))
-                ids.append((a, b) if same else ([], []))
-            a, b = (list(chain.from_iterable(x)) for x in zip(*ids))
+                # Byte-level tokens always give their text back; pieces may not.
+                same = text and b"".join(map(tokens_b.__getitem__, b)) == f" {text}".encode()
+                ids.append((encode(" " + text), b) if same else ((), ()))
+            a, b = (tuple(chain.from_iterable(x)) for x in zip(*ids))
             counts = np.array([[len(x), len(y)] for x, y in ids], np.int64)
             if known.tokens > KEPT_TOKENS:
                 known.forget()
             cuts_a, cuts_b = _cuts(np.array(a, np.int64), np.array(b, np.int64), sides)
             ends_a, ends_b = [*cuts_a[1:].tolist(), len(a)], [*cuts_b[1:].tolist(), len(b)]
-            windows = [
-                known.number(tuple(a[i:j]), tuple(b[k:m]))
-                for i, j, k, m in zip(cuts_a.tolist(), ends_a, cuts_b.tolist(), ends_b)
-            ]
+            spans = [(a[i:j], b[k:m]) for i, j, k, m in zip(cuts_a.tolist(), ends_a, cuts_b.tolist(), ends_b)]
+            windows = list(map(known.numbers.get, spans))
+            for i, number in enumerate(windows):
+                if number is None:
+                    number = known.numbers.get(spans[i])
+                    windows[i] = known.align(*spans[i]) if number is None else number
             # Every text begins with a blank, so it begins a window.
             bounds = np.searchsorted(cuts_a, np.concatenate(([0], np.cumsum(counts[:, 0]))))
             groups, n_groups, links = [], [], []
             for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = windows[i:j]
                 groups.append(";".join(map(known.groups.__getitem__, own)))
-                n_groups.append(sum(map(known.group_counts.__getitem__, own)))
-                links.append(np.fromiter(chain.from_iterable(map(known.links.__getitem__, own)), kind))
+                n_groups.append(groups[-1].count("|"))
+                links.append(b"".join(map(known.links.__getitem__, own)))
             yield pa.record_batch(
                 [
                     batch.column(0).slice(at, to - at),
                     pa.array(counts[:, 0]),
                     pa.array(counts[:, 1]),
                     pa.array(n_groups, pa.int64()),
-                    pa.array([len(x) for x in links], pa.int64()),
+                    pa.array([len(x) // wide for x in links], pa.int64()),
                     pa.array(groups, pa.large_string()).cast(pa.string()),
-                    pa.array([x.tobytes() for x in links], pa.binary()),
+                    pa.array(links, pa.binary()),
                 ],
                 names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"],
             )
 
 
-def link_type(tokens_a: int, tokens_b: int) -> type:
+def link_type(tokens_a: int, tokens_b: int) -> np.dtype:
     """Number type that holds an id pair: id of A x size of B + id of B."""
-    return np.uint32 if tokens_a * tokens_b < 1 << 32 else np.uint64
+    return np.dtype("I" if tokens_a * tokens_b < 1 << 32 else "Q")
 
 
 def align_tokens(docs: DataFrame, vocabularies: Vocabularies, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,7 +229,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, key: str = "doc_id
     return found.withColumnRenamed("id", key)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
+def _pair_counts(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind)
         pairs, n = np.unique(links, return_counts=True)
