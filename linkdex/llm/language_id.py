@@ -9,13 +9,14 @@ language with the fewest bytes wins.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -25,6 +26,11 @@ UNKNOWN = "und"
 WINDOW_BYTES = 2048
 LEVEL = 3
 
+# Characters taken from a long text to learn from, and the length below which a
+# text is too short to teach much.
+PIECE = 1000
+BRIEF = 20
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -47,7 +53,8 @@ def letters(text: str) -> bytes:
     """Lower-case words of a text, single spaces around and between them;
     empty when the text has no letter."""
     words = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} ".encode("utf-8", "replace") if words else b""
+    # Some number signs, such as a raised 2, pass for word characters.
+    return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def fit_language_model(
@@ -55,27 +62,37 @@ def fit_language_model(
 ) -> LanguageModel:
     """Cut a dictionary for every language of ``docs``.
 
-    At most ``max_texts`` whole texts of 20 to 4,000 characters are drawn per
-    language, in the order of a hash of the text, and their words fill
-    ``dict_bytes``.  Rows with a null text or language are not used.  Distinct
-    texts only: copies would waste dictionary space.
+    The words of at most ``max_texts`` distinct texts per language, drawn in
+    the order of a hash of the text, fill ``dict_bytes``.  Of a text longer
+    than ``PIECE`` characters, a piece from a random place is taken.  Texts of
+    a few words are used only where a language has not enough others.  Rows
+    with a null text or language are not used.
+
+    Each language has a share of its hash range drawn that holds twice the
+    texts needed, so no task ranks a whole language.
     """
-    usable = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in usable.groupBy(F.col(lang).alias("lang")).count().collect()}
-    order = Window.partitionBy("lang").orderBy("pick", "text")
+    spark = docs.sparkSession
+    usable = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("pick"))
+    usable = usable.filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("brief", F.length("text") < BRIEF)
+    counts = usable.groupBy("lang", "brief").agg(F.count("text").alias("n"), F.approx_count_distinct("pick").alias("texts"))
+    rows, shares = Counter(), []
+    for r in counts.collect():
+        rows[r["lang"]] += r["n"]
+        shares.append((r["lang"], r["brief"], min(1.0, 2 * max_texts / max(r["texts"], 1))))
+    shares = F.broadcast(spark.createDataFrame(shares, "lang string, brief boolean, share double"))
+    place = F.pmod(F.hash("pick"), F.greatest(F.length("text") - PIECE, F.lit(0)) + 1) + 1
     drawn = (
-        usable.filter(F.length(text).between(20, 4000))
-        .select(F.col(lang).alias("lang"), F.xxhash64(text).alias("pick"), F.col(text).alias("text"))
-        .withColumn("rank", F.row_number().over(order))
-        .filter(F.col("rank") <= max_texts)
-        .select("lang", "rank", "text")
-        .collect()
+        usable.join(shares, ["lang", "brief"])
+        .filter(F.pmod("pick", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+        .select("lang", "brief", "pick", F.substr("text", place, F.lit(PIECE)).alias("text"))
+        .distinct()
     )
     texts: dict[str, list[str]] = {}
-    for row in sorted(drawn, key=lambda r: (r["lang"], r["rank"])):
+    for row in sorted(drawn.collect()):
         texts.setdefault(row["lang"], []).append(row["text"])
-    ranked = sorted(texts, key=lambda x: (-counts[x], x))
-    return LanguageModel({x: b"".join(map(letters, dict.fromkeys(texts[x])))[:dict_bytes] for x in ranked})
+    ranked = sorted(texts, key=lambda x: (-rows[x], x))
+    contents = {x: b"".join(map(letters, texts[x][:max_texts]))[:dict_bytes] for x in ranked}
+    return LanguageModel({x: content for x, content in contents.items() if content})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", min_margin: float = 0.002) -> DataFrame:

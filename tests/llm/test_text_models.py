@@ -35,6 +35,18 @@ def test_language_of_odd_rows(spoken, odd_docs):
     assert all(not r["accepted"] and r["score"] == 0 for r in rows if r["doc_id"] in unknown)
 
 
+def test_languages_with_only_long_or_only_brief_texts(spark):
+    r = random.Random(4)
+    words = {k: ["".join(r.choices(letters, k=9)) for _ in range(60)] for k, letters in {"aa": "abcdefghijklmn", "cc": "mnopqrstuvwxyz"}.items()}
+    rows = [(i, " ".join(r.choices(words["aa"], k=3000)), "aa", "s") for i in range(19)]
+    rows += [(100 + i, r.choice(words["cc"]), "cc", "s") for i in range(190)]
+    model = fit_language_model(docs_df(spark, [*rows, (999, "12 34", "numbers", None)]))
+    assert set(model.dictionaries) == {"aa", "cc"}
+    texts = [" ".join(r.choices(words[k], k=50)) for k in ("aa", "cc")] + ["²", "½ ² ①", "١٢"]
+    found = identify_language(docs_df(spark, [(i, t, None, None) for i, t in enumerate(texts)]), model)
+    assert [r["lang_pred"] for r in found.collect()] == ["aa", "cc", UNKNOWN, UNKNOWN, UNKNOWN]
+
+
 def test_no_language_is_known_without_rows(spark, odd_docs):
     model = fit_language_model(odd_docs.limit(0))
     assert model == LanguageModel({})
