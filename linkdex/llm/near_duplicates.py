@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkdex import session as S
@@ -29,15 +29,22 @@ WORDS = 5
 # 1,900 pairs; one at 0.4 agrees in some band once in 20.
 BANDS, ROWS = 32, 7
 
-# ASCII letters and digits, and every byte of other characters, make words.
-_BETWEEN = ~np.isin(np.arange(256), [*range(48, 58), *range(97, 123), *range(128, 256)])
+# Scripts written without blanks: each of their characters is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def plain_words(text: str) -> Column:
+    """A text's words in lower case with blanks between them: runs of letters,
+    marks and digits, or single characters of scripts without blanks."""
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.when(words.rlike(UNSPACED), F.regexp_replace(words, f"({UNSPACED})", " $1 ")).otherwise(words)
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number and hash of every shingle, in text order, and the number of
-    words and a hash of all words of each text.  Texts must be lower-case."""
+    words and a hash of all words of each text.  Texts must hold ``plain_words``."""
     data, ends = text_bytes(texts)
-    starts, stops = word_spans(data, ends, _BETWEEN)
+    starts, stops = word_spans(data, ends)
     words = span_hashes(data, starts, stops)
     counts = np.diff(np.searchsorted(starts, ends))
     text = np.repeat(np.arange(len(counts)), counts)
@@ -125,12 +132,11 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Key and the distinct shingle hashes of every text, cut to 32 bits."""
+    """Key and the distinct shingle hashes of every text."""
     for batch in batches:
         for at, to in runs(batch.column(1)):
             text, element, _, _ = shingles(batch.column(1).slice(at, to - at))
-            short = (element >> np.uint64(32)).astype(np.uint32)
-            text, values, _ = counted(text, short)
+            text, values, _ = counted(text, element)
             ends = np.searchsorted(text, np.arange(to - at + 1))
             yield pa.record_batch(
                 [
@@ -151,7 +157,7 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         pairs = zip(batch.column(2), batch.column(3))
         found = [
-            jaccard(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32))
+            jaccard(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64))
             for a, b in pairs
         ]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["id", "other", "similarity"])
@@ -160,7 +166,7 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every shingle of a text, with the number of its shingles."""
     for batch in batches:
-        values = [np.frombuffer(v.as_buffer(), np.int32) for v in batch.column(2)]
+        values = [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column(2)]
         counts = np.array([len(v) for v in values], np.int64)
         row = np.repeat(np.arange(len(values)), counts)
         if len(row):
@@ -180,7 +186,7 @@ def overlapping(texts: DataFrame, threshold: float) -> DataFrame:
     """
     kind = texts.schema["id"].dataType.simpleString()
     listed = texts.select("id", "component", "shingles").mapInArrow(
-        _listed, f"id {kind}, component {kind}, n bigint, shingle int"
+        _listed, f"id {kind}, component {kind}, n bigint, shingle bigint"
     )
     listed = stored(listed, "unjoined-shingles")
     common = listed.groupBy("shingle").agg(F.count("id").alias("texts")).filter("texts > 1")
@@ -204,11 +210,13 @@ def near_duplicate_groups(
     """(``key``, ``group_id``) of every document: the smallest key that links
     of at least ``threshold`` similarity lead to.
 
-    Words are runs of letters and digits, regardless of case.  Texts of the
-    same words are one text from the start, however many copies there are.
+    Words are runs of letters and digits, regardless of case; in scripts
+    without blanks every character is one.  Texts of the same words are one
+    text from the start, however many copies there are.
     Texts of fewer than five words match their copies only.  Null texts and
     texts without words are in groups of their own.  Rows that repeat a key
-    count as one document.
+    count as one document; if their texts differ, the first in code-point
+    order is compared.
 
     Texts that share a band are first compared with the smallest key they
     share a band with, which joins nearly all groups.  Where a band still
@@ -216,7 +224,7 @@ def near_duplicate_groups(
     are compared too, so no link is lost to the short cut.
     """
     kind = docs.schema[key].dataType.simpleString()
-    lower = docs.select(F.col(key).alias("id"), F.lower(text).alias("text"))
+    lower = docs.select(F.col(key).alias("id"), plain_words(text).alias("text"))
     read = stored(
         lower.mapInArrow(_banded, f"id {kind}, content bigint, words bigint, bands array<bigint>"), "text-bands"
     )
@@ -230,7 +238,7 @@ def near_duplicate_groups(
 
     involved = S.broadcast_if_small(shared.select("id").distinct())
     kept = stored(
-        lower.join(involved, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_shingle_bytes, f"id {kind}, shingles binary"),
+        lower.join(involved, "id", "left_semi").groupBy("id").agg(F.min("text")).mapInArrow(_shingle_bytes, f"id {kind}, shingles binary"),
         "shingles",
     )
 

@@ -39,6 +39,17 @@ def test_groups_match_all_pairs(spark):
     assert dict(found.collect()) == dict(enumerate(expected))
 
 
+def test_quotes_and_scripts_without_blanks(spark):
+    """Made-up texts that differ in quotation marks or in one of 600 characters."""
+    said = " ".join(f"'{w}'" if i % 3 else w for i, w in enumerate(prose(7, 80).split()))
+    r = random.Random(8)
+    signs = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(600))
+    other = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(600))
+    texts = [said, said.replace("'", "\u2019"), said.replace("'", "\u201c"), signs, signs[:300] + "\u4e00" + signs[301:], other]
+    found = near_duplicate_groups(docs_df(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    assert dict(found.collect()) == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 5}
+
+
 def test_groups_of_odd_rows(odd_docs):
     groups = dict(near_duplicate_groups(odd_docs).collect())
     assert groups == {i: 5 if i in (5, 6, 7) else i for i in range(1, 11)} | {3: 3}
