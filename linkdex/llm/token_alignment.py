@@ -163,7 +163,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], vocabularies: Vocabularies) -> I
     known, tokens_b = Windows(*sides), sides[1].tokens
     wide = link_type(len(tokens_a), len(tokens_b)).itemsize
     for batch in batches:
-        for at, to in runs(batch.column(1), 2 << 20):
+        for at, to in runs(batch.column(1), 1 << 20):
             texts = batch.column(1).slice(at, to - at).to_pylist()
             ids = []
             for text, b in zip(texts, pieces.encode([t or "" for t in texts], num_threads=1)):
