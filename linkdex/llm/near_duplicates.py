@@ -29,15 +29,16 @@ WORDS = 5
 # 1,900 pairs; one at 0.4 agrees in some band once in 20.
 BANDS, ROWS = 32, 7
 
-# Scripts written without blanks: each of their characters is a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters: these scripts have
+# no blanks, so each character is a word.
+UNSPACED = r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
 
 
 def plain_words(text: str) -> Column:
     """A text's words in lower case with blanks between them: runs of letters,
     marks and digits, or single characters of scripts without blanks."""
-    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.when(words.rlike(UNSPACED), F.regexp_replace(words, f"({UNSPACED})", " $1 ")).otherwise(words)
+    spaced = F.when(F.col(text).rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(F.col(text))
+    return F.lower(F.regexp_replace(spaced, r"[^a-zA-Z0-9\p{L}\p{M}\p{N}]+", " "))
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
