@@ -21,12 +21,14 @@ from linkdex.operators import link_graph as LG
 from linkdex.operators import link_history as LH
 from linkdex.operators import link_paths as LP
 from linkdex.operators import namespace as NS
+from linkdex.operators import phrases as PH
 from linkdex.operators import rank as RK
 from linkdex.operators import ranking as R
 from linkdex.operators import query_log as QL
 from linkdex.operators import search as Q
 from linkdex.operators import sketch as SK
 from linkdex.operators import spelling as SP
+from linkdex.operators import strong_groups as SG
 from linkdex.plans import jobs
 from linkdex.sources import dump, storage
 from linkdex.streaming import jobs as ST
@@ -167,6 +169,12 @@ def related_pages(spark, tables_dir):
     return LP.related_pages(LG.resolved_links(graph.pages, graph.redirects))
 
 
+def strongly_connected_pages(spark, tables_dir):
+    """Groups of pages that reach one another, and their place around the core."""
+    graph = _link_graph(spark, tables_dir)
+    return SG.strongly_connected_pages(graph.ordinary_pages, graph.edges.filter("dst_exists"))
+
+
 def link_history(spark, tables_dir):
     return LH.link_history(_lines(spark, tables_dir))
 
@@ -367,6 +375,13 @@ def batch_search(spark, tables_dir):
     return Q.batch_search(_stored_index(spark, tables_dir), _queries(spark, tables_dir))
 
 
+def phrase_search(spark, tables_dir):
+    """Phrase job: writes the index of word positions and answers the log from it."""
+    out = jobs.scratch(spark, "positions")
+    PH.write_positions(PH.word_positions(_lines(spark, tables_dir)), out)
+    return PH.phrase_search(PH.read_positions(spark, out), _queries(spark, tables_dir))
+
+
 def zero_hit_queries(spark, tables_dir):
     return Q.zero_hit_queries(I.term_frequency(_lines(spark, tables_dir)), _queries(spark, tables_dir))
 
