@@ -102,7 +102,8 @@ def posting_lists(tf: DataFrame, terms: list[str] | None = None) -> DataFrame:
 
     A posting list holds one entry per title of its term, so a common term's
     list grows with the corpus; pass ``terms`` to invert only the terms you
-    browse or export.  The filter is applied before the shuffle.
+    browse or export.  The filter is applied before the shuffle.  To export
+    the lists of a whole dump, use ``posting_chunks``.
     """
     if terms is not None:
         tf = tf.filter(F.col("term").isin(list(terms)))

@@ -52,7 +52,7 @@ def link_rank_raw_job(
     if strict:
         RK.require_titles(lines)
     ranks = RK.link_rank(spark, lines, "raw", state_dir=state_dir, rounds=rounds, damping=damping)
-    storage.write_ranking(R.top_k(as_ranking(ranks), k), output_path, sep=" ")
+    storage.write_ranking(R.top_k(as_ranking(ranks), k), output_path, sep=" ", one_file=True)
 
 
 def link_rank_clean_job(
@@ -63,11 +63,13 @@ def link_rank_clean_job(
     damping: float = RK.DAMPING,
     state_dir: str | None = None,
     input_format: str = "parquet",
+    one_file: bool = False,
 ) -> None:
-    """Clean-dialect ranking: every node as 'title<TAB>score' lines."""
+    """Clean-dialect ranking: every node as 'title<TAB>score' lines, in ordered
+    part files or ``one_file``."""
     lines = dump.read_lines(spark, input_path, input_format)
     ranks = RK.link_rank(spark, lines, "clean", state_dir=state_dir, rounds=rounds, damping=damping)
-    storage.write_ranking(as_ranking(ranks), output_path, sep="\t")
+    storage.write_ranking(as_ranking(ranks), output_path, sep="\t", one_file=one_file)
 
 
 def build_index_job(
@@ -78,10 +80,11 @@ def build_index_job(
     storage.write_index(I.build_index(lines), output_path)
 
 
-def search_job(spark: SparkSession, index_path: str, output_path: str, query: str) -> None:
-    """Score one query (words joined by single spaces) against a stored index."""
+def search_job(spark: SparkSession, index_path: str, output_path: str, query: str, one_file: bool = False) -> None:
+    """Score one query (words joined by single spaces) against a stored index;
+    the ranking goes to ordered part files or ``one_file``."""
     index = storage.read_index(spark, index_path)
-    storage.write_ranking(Q.search(spark, index, query), output_path, sep="\t")
+    storage.write_ranking(Q.search(spark, index, query), output_path, sep="\t", one_file=one_file)
 
 
 def scratch(spark: SparkSession, name: str) -> str:

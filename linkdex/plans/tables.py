@@ -235,7 +235,7 @@ def link_rank_raw(spark, tables_dir):
 def link_rank_clean(spark, tables_dir):
     """Clean ranking job: writes all nodes' ranks and reads them back."""
     out = jobs.scratch(spark, "link-rank-clean")
-    jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out)
+    jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out, one_file=True)
     return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 
@@ -251,7 +251,7 @@ def link_rank_clean_resume(spark, tables_dir, state_dir: str | None = None):
     """Clean ranking kept round by round in ``state_dir``; a rerun resumes."""
     state = state_dir or S.scratch_dir(spark, "rank-clean-resume")
     out = f"{state}/ranking"
-    jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out, state_dir=state)
+    jobs.link_rank_clean_job(spark, f"{tables_dir}/dump_lines.parquet", out, state_dir=state, one_file=True)
     return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 
@@ -337,7 +337,7 @@ def index_text_round_trip(spark, tables_dir):
 def ranking_round_trip(spark, tables_dir):
     ranking = _ranking(clean_ranks(spark, tables_dir))
     out = jobs.scratch(spark, "ranking-text")
-    storage.write_ranking(ranking, out, sep="\t")
+    storage.write_ranking(ranking, out, sep="\t", one_file=True)
     return storage.read_ranking(spark, out, sep="\t")
 
 
@@ -358,7 +358,7 @@ def search(spark, tables_dir, q: str | None = Q.DEFAULT_QUERY):
     index_dir = jobs.scratch(spark, "index")
     jobs.build_index_job(spark, f"{tables_dir}/dump_lines.parquet", index_dir)
     out = jobs.scratch(spark, "search")
-    jobs.search_job(spark, index_dir, out, q)
+    jobs.search_job(spark, index_dir, out, q, one_file=True)
     return storage.read_ranking(spark, out, sep="\t").orderBy("pos").select("title", "score")
 
 

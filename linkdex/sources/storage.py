@@ -150,24 +150,33 @@ def order_ranking(ranking: DataFrame) -> DataFrame:
     return sort_by_score(ranking)
 
 
-def write_ranking(ranking: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write ``title<sep>score`` lines, highest first, as one text file.
+def write_ranking(ranking: DataFrame, path: str, sep: str = "\t", one_file: bool = False) -> None:
+    """Write ``title<sep>score`` lines, highest first, as text.
 
-    The global sort runs range-partitioned in parallel and is persisted; only
-    the final pass that streams the sorted partitions into the single file
-    runs in one task.
+    The part files are in order: each goes on, by name, where the one before
+    ends, and all are written at once.  With ``one_file`` a last task puts the
+    sorted lines into a single file, which takes as long as that file is large.
     """
     line = F.concat(one_line("title"), F.lit(sep), F.col("score").cast("string"))
-    ordered = order_ranking(ranking.select("title", "score")).select(line.alias("value")).persist()
+    # Persisted, so that sampling the scores for the sort, or the single file,
+    # doesn't compute the ranking again.
+    scores = ranking.select("title", "score")
+    if not one_file:
+        scores = scores.persist()
+    ordered = order_ranking(scores).select(line.alias("value"))
+    kept = ordered.persist() if one_file else scores
     try:
-        ordered.count()
-        ordered.coalesce(1).write.mode("overwrite").text(path)
+        if one_file:
+            ordered.count()
+            ordered = ordered.coalesce(1)
+        ordered.write.mode("overwrite").text(path)
     finally:
-        ordered.unpersist()
+        kept.unpersist()
 
 
-def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as (file, pos, value): pos is the 1-based line number in its file.
+def numbered_lines(spark: SparkSession, paths: str | list[str], through: bool = False) -> DataFrame:
+    """Text files as (file, pos, value): pos is the 1-based line number in its
+    file or, with ``through``, in all files one after the other by name.
 
     Positions are computed without a global window: each split of a file
     counts its lines, a running sum over the (few) splits of each file gives
@@ -184,7 +193,9 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     blocks = raw.groupBy("file", "block").agg(
         F.min("mid").alias("first"), F.count(F.lit(1)).alias("n")
     )
-    running = Window.partitionBy("file").orderBy("block")
+    # Part files from the 100,000th on have longer names.
+    by_name = Window.orderBy(F.length("file"), "file", "block")
+    running = by_name if through else Window.partitionBy("file").orderBy("block")
     offsets = S.broadcast_if_small(
         blocks.select("file", "block", "first", (F.sum("n").over(running) - F.col("n")).alias("offset"))
     )
@@ -197,14 +208,15 @@ def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_ranking(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Read ranking lines back: (pos, title, score), pos 1 on the first line.
+    """Read ranking lines back, from one file or many: (pos, title, score),
+    pos 1 on the first line of all.
 
     The title is the text before the *last* separator, since titles may hold
     spaces and tabs.
     """
     esc = sep.replace("\\", "\\\\")
     pattern = rf"(?s)^(.*){esc}([^{esc}]*)$"
-    lines = numbered_lines(spark, path)
+    lines = numbered_lines(spark, path, through=True)
     return lines.select(
         "pos",
         many_lines(F.regexp_extract("value", pattern, 1)).alias("title"),

@@ -98,6 +98,16 @@ def test_posting_lists_filtered(spark):
     assert len(rows) == 1 and [p.title for p in rows[0].postings] == ["A", "B", "C"]
 
 
+def test_posting_lists_of_all_terms(spark):
+    tf = I.term_frequency(lines_df(spark, CORPUS)).cache()
+    expected = {}
+    for r in sorted(tf.collect(), key=lambda r: r.title):
+        expected.setdefault(r.term, []).append((r.title, r.wf))
+    rows = I.posting_lists(tf).collect()
+    assert len(rows) == len(expected)
+    assert {r.term: [tuple(p) for p in r.postings] for r in rows} == expected
+
+
 def test_posting_chunks_hold_every_posting_once(spark):
     tf = I.term_frequency(lines_df(spark, [page(f"T{i:02}", "dog" if i else "dog cat") for i in range(40)]))
     rows = I.posting_chunks(tf, chunk_rows=10).collect()

@@ -43,7 +43,7 @@ def test_ranking_round_trip(spark, sep):
     rows = [("B b", 2.5), ("A\ta", 2.5), ("C|x:y#z", 0.15000000000000002), ("Ω", 1e-9), ("low", 0.1)]
     df = spark.createDataFrame(rows, "title string, score double")
     path = S.scratch_dir(spark, "ranking")
-    storage.write_ranking(df, path, sep=sep)
+    storage.write_ranking(df, path, sep=sep, one_file=True)
     files = [f for f in os.listdir(path.removeprefix("file:")) if f.startswith("part-")]
     assert len(files) == 1
     back = storage.read_ranking(spark, path, sep=sep).orderBy("pos").collect()
@@ -52,6 +52,22 @@ def test_ranking_round_trip(spark, sep):
     assert [(r.title, r.score) for r in back] == expected
 
 
+def test_ranking_in_part_files_keeps_its_order(spark):
+    # More than one task's worth, with equal scores.
+    rows = [(f"t{i * 7919 % 5000:04}", float(i % 50)) for i in range(5000)]
+    path = S.scratch_dir(spark, "ranking-parts")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        storage.write_ranking(spark.createDataFrame(rows, "title string, score double"), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len([f for f in os.listdir(path.removeprefix("file:")) if f.startswith("part-")]) > 1
+    back = storage.read_ranking(spark, path).orderBy("pos").collect()
+    assert [r.pos for r in back] == list(range(1, 5001))
+    assert [(r.title, r.score) for r in back] == sorted(rows, key=lambda r: (-r[1], r[0]))
+
+
 def test_read_corpus_paths(spark):
     base = S.scratch_dir(spark, "dump-text").removeprefix("file:")
     os.makedirs(f"{base}/dir")
