@@ -106,12 +106,18 @@ def count_titles(dump_lines: DataFrame) -> DataFrame:
     return titles.agg(F.count_distinct("title").cast("long").alias("n"))
 
 
-def extract_body(dump_lines: DataFrame) -> DataFrame:
-    """(dump_file, line_no, title, body) for non-blank lines with a literal title."""
+def delivered_bodies(dump_lines: DataFrame) -> DataFrame:
+    """(dump_file, line_no, title, body) of non-blank rows with a literal title
+    (copies still present)."""
     rows = non_blank(dump_lines).select(
         *LINE_KEY, T.literal_title("line").alias("title"), T.body("line").alias("body")
     )
-    return distinct_lines(rows.filter(F.col("title").isNotNull()))
+    return rows.filter(F.col("title").isNotNull())
+
+
+def extract_body(dump_lines: DataFrame) -> DataFrame:
+    """(dump_file, line_no, title, body) for non-blank lines with a literal title."""
+    return distinct_lines(delivered_bodies(dump_lines))
 
 
 def strip_markup(dump_lines: DataFrame) -> DataFrame:

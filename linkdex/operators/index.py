@@ -10,9 +10,11 @@ N counts non-blank corpus lines, untitled and bodiless ones included.  Only
 lines with a literal title and a closed <text> element are indexed.  Terms
 keep case, accents and punctuation runs.
 
-Scale notes: tf is one aggregation on (term, title) with partial
-aggregation, so a term repeated inside one page is combined map-side.  df is
-a count over the tf rows, again partially aggregated.  Joining tf with idf is
+Scale notes: a page text is far smaller than its postings, so texts are
+brought together by title and counted where they arrive; no posting is shuffled
+for tf.  A title with very many lines is dealt over several tasks, whose counts
+are then added.  df is a
+count over the tf rows, again partially aggregated.  Joining tf with idf is
 keyed by term, and a few terms ('.', ',', 'the') appear under almost every
 title; those terms are salted by title so their postings are spread over
 many tasks (see ``linkdex.session.hot_keys``).
@@ -29,6 +31,10 @@ from linkdex.operators import corpus as C
 from linkdex.sources import storage
 
 
+# Lines of one title whose terms a single task counts.
+HOT_TITLE_LINES = 1_000
+
+
 def indexed_lines(dump_lines: DataFrame) -> DataFrame:
     """(dump_file, line_no, title, body) of distinct lines with a literal title
     and a body; the body is stripped of link brackets and entities."""
@@ -43,11 +49,30 @@ def tokenize(dump_lines: DataFrame) -> DataFrame:
     ).select("dump_file", "line_no", F.col("pos").cast("int"), "title", "term")
 
 
-def term_frequency(dump_lines: DataFrame) -> DataFrame:
+def _count_terms(bodies: DataFrame, keys: list[str]) -> DataFrame:
+    """(term, title, tf) of bodies dealt out by ``keys``, copies of a line once.
+
+    Copies agree in the keys, so one shuffle serves both the removal of copies
+    and the count.  A title dealt over several tasks has a row from each.
+    """
+    lines = bodies.repartition(*keys).dropDuplicates([*keys, *C.LINE_KEY])
+    terms = lines.select(*keys, F.explode(T.tokens(T.strip_markup("body"))).alias("term"))
+    tf = terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("long").alias("tf"))
+    return tf.select("term", "title", "tf")
+
+
+def term_frequency(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
     """(term, title, tf, wf) over all corpus lines of each title."""
-    pages = indexed_lines(dump_lines)
-    terms = pages.select("title", F.explode(T.tokens("body")).alias("term"))
-    tf = terms.groupBy("term", "title").agg(F.count(F.lit(1)).cast("long").alias("tf"))
+    bodies = C.delivered_bodies(dump_lines).filter(F.col("body").isNotNull())
+    lines = C.delivered_bodies(dump_lines).groupBy("title").agg(F.count(F.lit(1)).alias("lines"))
+    hot = S.hot_keys(lines, "title", "lines", bucket_rows=bucket_lines)
+    if hot is None:
+        tf = _count_terms(bodies, ["title"])
+    else:
+        few = _count_terms(bodies.join(hot, "title", "left_anti"), ["title"])
+        many = S.salt_big_side(bodies.join(hot, "title", "left_semi"), "title", hot, spread=C.LINE_KEY)
+        added = _count_terms(many, ["title", "salt"]).groupBy("term", "title").agg(F.sum("tf").alias("tf"))
+        tf = few.unionByName(added)
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
 

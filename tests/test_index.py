@@ -142,6 +142,18 @@ def test_salted_idf_join_is_exact(spark):
     assert salted == pytest.approx(plain, rel=1e-15)
 
 
+def test_terms_are_counted_where_texts_arrive(spark):
+    # Made-up pages: one title has most of the lines, and all are delivered twice.
+    lines = lines_df(spark, [page("Hot" if i % 4 else f"T{i}", f"dog dog cat{i % 3}") for i in range(40)])
+    lines = lines.unionByName(lines)
+    plain = I.term_frequency(lines)
+    spread = I.term_frequency(lines, bucket_lines=5)
+    assert {(r.term, r.title): r.tf for r in plain.collect()}["dog", "Hot"] == 60
+    assert sorted(plain.collect()) == sorted(spread.collect())
+    plan = plain._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_salted_query_joins_are_exact(spark, index):
     queries = spark.createDataFrame(
         [(i, "dog" if i % 3 else "zebra fish") for i in range(40)] + [(99, "nothing here")],
