@@ -13,11 +13,10 @@ keep case, accents and punctuation runs.
 Scale notes: a page text is far smaller than its postings, so texts are
 brought together by title and counted where they arrive; no posting is shuffled
 for tf.  A title with very many lines is dealt over several tasks, whose counts
-are then added.  df is a
-count over the tf rows, again partially aggregated.  Joining tf with idf is
-keyed by term, and a few terms ('.', ',', 'the') appear under almost every
-title; those terms are salted by title so their postings are spread over
-many tasks (see ``linkdex.session.hot_keys``).
+are then added.  df is a count over the tf rows with partial aggregation.  The
+IDF table has a row per term and is broadcast while it is small.  Beyond that,
+tf and IDF are joined by term, and the postings of common terms ('.', ',',
+'the') are spread over many tasks (see ``linkdex.session.hot_keys``).
 """
 
 from __future__ import annotations
@@ -97,15 +96,20 @@ def inverse_doc_frequency(dump_lines: DataFrame, n: int | None = None) -> DataFr
 def tfidf_weights(tf: DataFrame, n: int, bucket_rows: int = S.HOT_KEY_ROWS) -> DataFrame:
     """Join each posting with its term's IDF: (term, title, tfidf).
 
-    df is exactly the number of tf rows of a term, so the hot-term list comes
-    from the df table itself: terms whose postings exceed one task's budget
-    are salted by title on the tf side and replicated on the idf side.
+    The IDF table is broadcast while it is small, and the postings stay where
+    they are.  A larger one is joined by term.  df is exactly the number of tf
+    rows of a term, so the hot-term list comes from the df table itself: terms
+    whose postings exceed one task's budget are salted by title on the tf side
+    and replicated on the idf side.
     """
-    dfs = document_frequency(tf)
-    hot = S.hot_keys(dfs, "term", "df", bucket_rows=bucket_rows)
-    idf = S.salt_small_side(dfs.withColumn("idf", idf_column(n)), "term", hot)
-    postings = S.salt_big_side(tf, "term", hot, spread=["title"])
-    joined = postings.join(idf, ["term", "salt"])
+    dfs = storage.materialize(tf.sparkSession, document_frequency(tf), "document-frequency")
+    idf = dfs.withColumn("idf", idf_column(n))
+    if dfs.count() <= S.BROADCAST_MAX_ROWS:
+        joined = tf.join(F.broadcast(idf), "term")
+    else:
+        hot = S.hot_keys(dfs, "term", "df", bucket_rows=bucket_rows)
+        postings = S.salt_big_side(tf, "term", hot, spread=["title"])
+        joined = postings.join(S.salt_small_side(idf, "term", hot), ["term", "salt"])
     return joined.select("term", "title", (F.col("wf") * F.col("idf")).alias("tfidf"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from linkdex import session as S
 from linkdex.operators import index as I
 from linkdex.operators import search as Q
 from tests.conftest import lines_df, page
@@ -142,6 +143,12 @@ def test_salted_idf_join_is_exact(spark):
     assert salted == pytest.approx(plain, rel=1e-15)
 
 
+def test_large_idf_tables_are_joined_by_term(spark, index, monkeypatch):
+    monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
+    salted = weights(I.build_index(lines_df(spark, CORPUS), bucket_rows=1))
+    assert salted == pytest.approx(weights(index), rel=1e-15)
+
+
 def test_terms_are_counted_where_texts_arrive(spark):
     # Made-up pages: one title has most of the lines, and all are delivered twice.
     lines = lines_df(spark, [page("Hot" if i % 4 else f"T{i}", f"dog dog cat{i % 3}") for i in range(40)])
