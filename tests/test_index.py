@@ -137,6 +137,24 @@ def test_common_words_are_answered_from_heavy_postings(spark, monkeypatch):
     assert sorted(r[:3] for r in got) == sorted(r[:3] for r in full)
 
 
+def test_one_very_heavy_title_opens_no_others(spark, monkeypatch):
+    # Made-up pages: as above, with one page that repeats a word endlessly.
+    lines = [page(f"T{i:03}", "dog cat " + "dog " * (i % 50 == 0) * 9 + "cat " * (i % 60 == 0) * 9) for i in range(300)]
+    index = I.build_index(lines_df(spark, [*lines, page("Heavy", "cat " + "dog " * 10_000)])).cache()
+    queries = spark.createDataFrame([(1, "dog cat")], "query_id bigint, query string")
+    read, score = [], Q._score_titles
+
+    def counted(titles, *rest):
+        read.append(titles.count())
+        return score(titles, *rest)
+
+    monkeypatch.setattr(Q, "_score_titles", counted)
+    got = Q.batch_search(index, queries, k=3, per_term=3).collect()
+    assert len(read) == 2 and max(read) < 30
+    full = Q.batch_search(index, queries, k=3, per_term=0).collect()
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in full)
+
+
 def test_salted_idf_join_is_exact(spark):
     plain = weights(I.build_index(lines_df(spark, CORPUS)))
     salted = weights(I.build_index(lines_df(spark, CORPUS), bucket_rows=1))
