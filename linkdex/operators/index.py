@@ -21,6 +21,8 @@ tf and IDF are joined by term, and the postings of common terms ('.', ',',
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,9 @@ from linkdex.sources import storage
 # Lines of one title whose terms a single task counts.
 HOT_TITLE_LINES = 1_000
 
+# Characters of page text whose terms a single task counts.
+TASK_CHARS = 8_000_000
+
 
 def indexed_lines(dump_lines: DataFrame) -> DataFrame:
     """(dump_file, line_no, title, body) of distinct lines with a literal title
@@ -48,13 +53,13 @@ def tokenize(dump_lines: DataFrame) -> DataFrame:
     ).select("dump_file", "line_no", F.col("pos").cast("int"), "title", "term")
 
 
-def _count_terms(bodies: DataFrame, keys: list[str]) -> DataFrame:
+def _count_terms(bodies: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """(term, title, tf) of bodies dealt out by ``keys``, copies of a line once.
 
     Copies agree in the keys, so one shuffle serves both the removal of copies
     and the count.  A title dealt over several tasks has a row from each.
     """
-    lines = bodies.repartition(*keys).dropDuplicates([*keys, *C.LINE_KEY])
+    lines = bodies.repartition(tasks, *keys).dropDuplicates([*keys, *C.LINE_KEY])
     terms = lines.select(*keys, F.explode(T.tokens(T.strip_markup("body"))).alias("term"))
     tf = terms.groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("long").alias("tf"))
     return tf.select("term", "title", "tf")
@@ -63,14 +68,19 @@ def _count_terms(bodies: DataFrame, keys: list[str]) -> DataFrame:
 def term_frequency(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
     """(term, title, tf, wf) over all corpus lines of each title."""
     bodies = C.delivered_bodies(dump_lines).filter(F.col("body").isNotNull())
-    lines = C.delivered_bodies(dump_lines).groupBy("title").agg(F.count(F.lit(1)).alias("lines"))
-    hot = S.hot_keys(lines, "title", "lines", bucket_rows=bucket_lines)
+    spark = dump_lines.sparkSession
+    sizes = bodies.groupBy("title").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.length("body")).alias("chars"))
+    sizes = storage.materialize(spark, sizes, "title-sizes")
+    hot = S.hot_keys(sizes, "title", "lines", bucket_rows=bucket_lines)
+    # The number of tasks follows the text, so that each counts in memory.
+    chars = sizes.agg(F.sum("chars")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(chars / TASK_CHARS))
     if hot is None:
-        tf = _count_terms(bodies, ["title"])
+        tf = _count_terms(bodies, ["title"], tasks)
     else:
-        few = _count_terms(bodies.join(hot, "title", "left_anti"), ["title"])
+        few = _count_terms(bodies.join(hot, "title", "left_anti"), ["title"], tasks)
         many = S.salt_big_side(bodies.join(hot, "title", "left_semi"), "title", hot, spread=C.LINE_KEY)
-        added = _count_terms(many, ["title", "salt"]).groupBy("term", "title").agg(F.sum("tf").alias("tf"))
+        added = _count_terms(many, ["title", "salt"], tasks).groupBy("term", "title").agg(F.sum("tf").alias("tf"))
         tf = few.unionByName(added)
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
@@ -118,11 +128,13 @@ def build_index(dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> Dat
 
     The term-frequency table is written once below the checkpoint root: the
     hot-term check, df and the final join all read it, so the bodies are
-    tokenized a single time.
+    tokenized a single time.  Each task writes its titles' postings in term
+    order, which the index keeps while the IDF table is broadcast.
     """
     spark = dump_lines.sparkSession
     n = C.count_documents(dump_lines).first()["n"]
-    tf = storage.materialize(spark, term_frequency(dump_lines), "term-frequency")
+    ordered = term_frequency(dump_lines).sortWithinPartitions("term", "title")
+    tf = storage.materialize(spark, ordered, "term-frequency")
     return tfidf_weights(tf, n, bucket_rows)
 
 

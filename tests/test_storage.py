@@ -30,6 +30,13 @@ def test_index_parquet_round_trip(spark):
     assert_same_rows(storage.read_index(spark, path).collect(), POSTINGS, rel=0.0)
 
 
+def test_index_is_stored_in_the_order_given(spark):
+    path = S.scratch_dir(spark, "idx-order")
+    rows = [("dog", "A", 1.0), ("cat", "B", 2.0), ("eel", "A", 0.5)]
+    storage.write_index(spark.createDataFrame(rows, storage.INDEX_SCHEMA).coalesce(1), path)
+    assert [tuple(r) for r in storage.read_index(spark, path).collect()] == rows
+
+
 def test_index_text_round_trip(spark):
     path = S.scratch_dir(spark, "idx-text")
     storage.write_index_text(index_df(spark), path)
