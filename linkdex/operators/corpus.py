@@ -122,7 +122,7 @@ def extract_body(dump_lines: DataFrame) -> DataFrame:
 
 def strip_markup(dump_lines: DataFrame) -> DataFrame:
     """Bodies ready for tokenizing: link brackets and entities made spaces."""
-    pages = extract_body(dump_lines).filter(F.col("body").isNotNull())
+    pages = distinct_lines(delivered_bodies(dump_lines).filter(F.col("body").isNotNull()))
     return pages.withColumn("body", T.strip_markup("body"))
 
 

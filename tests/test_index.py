@@ -179,6 +179,11 @@ def test_terms_are_counted_where_texts_arrive(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_titles_are_listed_without_their_texts(spark):
+    titles = I.indexed_lines(lines_df(spark, CORPUS)).select("title").distinct()
+    assert "first(body" not in titles._jdf.queryExecution().executedPlan().toString()
+
+
 def test_salted_query_joins_are_exact(spark, index):
     queries = spark.createDataFrame(
         [(i, "dog" if i % 3 else "zebra fish") for i in range(40)] + [(99, "nothing here")],
