@@ -69,6 +69,15 @@ def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(_col(text), F.lit(pattern), group), 0)
 
 
+def match_to_explode(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """``first_match`` in an array of one, or an empty array when none.
+
+    Exploding it drops the rows without a match and runs the pattern once a
+    row; a filter on ``first_match`` runs it again for the column it keeps.
+    """
+    return F.slice(F.regexp_extract_all(_col(text), F.lit(pattern), group), 1, 1)
+
+
 def trim_control(text: Column | str) -> Column:
     """Trim code points up to U+0020 from both ends (Spark's trim only drops ' ')."""
     return F.regexp_replace(_col(text), EDGE_CONTROL, "")

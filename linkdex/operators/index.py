@@ -22,6 +22,7 @@ tf and IDF are joined by term, and the postings of common terms ('.', ',',
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ from linkdex.sources import storage
 # Lines of one title whose terms a single task counts.
 HOT_TITLE_LINES = 1_000
 
-# Characters of page text whose terms a single task counts.
+# Characters of page lines whose terms a single task counts.
 TASK_CHARS = 8_000_000
 
 
@@ -53,6 +54,16 @@ def tokenize(dump_lines: DataFrame) -> DataFrame:
     ).select("dump_file", "line_no", F.col("pos").cast("int"), "title", "term")
 
 
+def _titled_lines(dump_lines: DataFrame) -> DataFrame:
+    """(dump_file, line_no, line, title) of rows with a literal title (copies
+    still present)."""
+    return dump_lines.select(*C.LINE_KEY, "line", F.explode(T.match_to_explode("line", T.CLEAN_TITLE)).alias("title"))
+
+
+def _bodies(lines: DataFrame, keys: list[str]) -> DataFrame:
+    return lines.select(*C.LINE_KEY, *keys, F.explode(T.match_to_explode("line", T.BODY)).alias("body"))
+
+
 def _count_terms(bodies: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """(term, title, tf) of bodies dealt out by ``keys``, copies of a line once.
 
@@ -65,26 +76,52 @@ def _count_terms(bodies: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     return tf.select("term", "title", "tf")
 
 
-def term_frequency(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
-    """(term, title, tf, wf) over all corpus lines of each title."""
-    bodies = C.delivered_bodies(dump_lines).filter(F.col("body").isNotNull())
+def _distinct_terms(bodies: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """(term, title) of bodies dealt out by ``keys``, each term once per deal.
+
+    A copy of a line adds no term, so copies need not be told apart.
+    """
+    texts = bodies.repartition(tasks, *keys).groupBy(*keys).agg(F.collect_set("body").alias("bodies"))
+    terms = F.flatten(F.transform("bodies", lambda body: T.tokens(T.strip_markup(body))))
+    return texts.select(F.explode(F.array_distinct(terms)).alias("term"), "title")
+
+
+def _by_title(
+    dump_lines: DataFrame, terms_of: Callable[[DataFrame, list[str], int], DataFrame], bucket_lines: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """``terms_of`` the bodies of ordinary titles, and of titles with so many
+    lines that each is dealt over several tasks (None without such titles)."""
+    lines = _titled_lines(dump_lines)
     spark = dump_lines.sparkSession
-    sizes = bodies.groupBy("title").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.length("body")).alias("chars"))
+    sizes = lines.groupBy("title").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.length("line")).alias("chars"))
     sizes = storage.materialize(spark, sizes, "title-sizes")
     hot = S.hot_keys(sizes, "title", "lines", bucket_rows=bucket_lines)
     # The number of tasks follows the text, so that each counts in memory.
     chars = sizes.agg(F.sum("chars")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(chars / TASK_CHARS))
     if hot is None:
-        tf = _count_terms(bodies, ["title"], tasks)
-    else:
-        few = _count_terms(bodies.join(hot, "title", "left_anti"), ["title"], tasks)
-        many = S.salt_big_side(bodies.join(hot, "title", "left_semi"), "title", hot, spread=C.LINE_KEY)
-        added = _count_terms(many, ["title", "salt"], tasks).groupBy("term", "title").agg(F.sum("tf").alias("tf"))
-        tf = few.unionByName(added)
+        return terms_of(_bodies(lines, ["title"]), ["title"], tasks), None
+    few = _bodies(lines.join(hot, "title", "left_anti"), ["title"])
+    many = S.salt_big_side(lines.join(hot, "title", "left_semi"), "title", hot, spread=C.LINE_KEY)
+    keys = ["title", "salt"]
+    return terms_of(few, ["title"], tasks), terms_of(_bodies(many, keys), keys, tasks)
+
+
+def term_frequency(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
+    """(term, title, tf, wf) over all corpus lines of each title."""
+    tf, many = _by_title(dump_lines, _count_terms, bucket_lines)
+    if many is not None:
+        tf = tf.unionByName(many.groupBy("term", "title").agg(F.sum("tf").alias("tf")))
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
 
+def titles_per_term(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
+    """(term, df) of the dump: ``document_frequency`` without counting how often
+    a title uses a term."""
+    terms, many = _by_title(dump_lines, _distinct_terms, bucket_lines)
+    return document_frequency(terms if many is None else terms.unionByName(many.distinct()))
+
+
 def document_frequency(tf: DataFrame) -> DataFrame:
     """(term, df): titles holding each term, from the tf table."""
     return tf.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("df"))
@@ -99,8 +136,7 @@ def inverse_doc_frequency(dump_lines: DataFrame, n: int | None = None) -> DataFr
     """(term, df, idf) of every term of the dump."""
     if n is None:
         n = C.count_documents(dump_lines).first()["n"]
-    df = document_frequency(term_frequency(dump_lines))
-    return df.withColumn("idf", idf_column(n))
+    return titles_per_term(dump_lines).withColumn("idf", idf_column(n))
 
 
 def tfidf_weights(tf: DataFrame, n: int, bucket_rows: int = S.HOT_KEY_ROWS) -> DataFrame:
@@ -189,8 +225,7 @@ def index_summary(dump_lines: DataFrame) -> DataFrame:
 
 def top_terms_by_df(dump_lines: DataFrame, k: int = 100) -> DataFrame:
     """The k terms under the most titles; ties by term in code-point order."""
-    dfs = document_frequency(term_frequency(dump_lines))
-    return dfs.orderBy(F.desc("df"), F.asc("term")).limit(k)
+    return titles_per_term(dump_lines).orderBy(F.desc("df"), F.asc("term")).limit(k)
 
 
 def title_term_stats(dump_lines: DataFrame) -> DataFrame:

@@ -219,3 +219,12 @@ def test_scores_add_over_query_words(spark, index):
     for title in set(a) | set(b):
         assert ab[title] == pytest.approx(a.get(title, 0.0) + b.get(title, 0.0), rel=1e-12)
     assert set(ab) == set(a) | set(b)
+
+
+def test_titles_per_term_need_no_counts(spark):
+    # Made-up pages: one title has most of the lines, and all are delivered twice.
+    lines = lines_df(spark, [page("Hot" if i % 4 else f"T{i}", f"dog dog cat{i % 3} [[x]]") for i in range(40)] + CORPUS)
+    lines = lines.unionByName(lines)
+    counted = sorted(I.document_frequency(I.term_frequency(lines)).collect())
+    assert counted == sorted(I.titles_per_term(lines).collect())
+    assert counted == sorted(I.titles_per_term(lines, bucket_lines=5).collect())
