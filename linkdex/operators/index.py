@@ -213,13 +213,14 @@ def index_summary(dump_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("indexed_lines"),
         F.count_distinct("title").cast("long").alias("titles"),
     )
-    tf = storage.materialize(dump_lines.sparkSession, term_frequency(dump_lines), "term-frequency")
-    tf_stats = tf.agg(
+    # Added up by term first, so that no posting is stored or shuffled.
+    per_term = term_frequency(dump_lines).groupBy("term").agg(F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("df"))
+    term_stats = per_term.agg(
         F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("tokens"),
-        F.count(F.lit(1)).cast("long").alias("postings"),
+        F.count(F.lit(1)).cast("long").alias("terms"),
+        F.coalesce(F.sum("df"), F.lit(0)).cast("long").alias("postings"),
     )
-    terms = tf.select("term").distinct().agg(F.count(F.lit(1)).cast("long").alias("terms"))
-    out = n.select(F.col("n").alias("n_lines")).crossJoin(page_stats).crossJoin(tf_stats).crossJoin(terms)
+    out = n.select(F.col("n").alias("n_lines")).crossJoin(page_stats).crossJoin(term_stats)
     return out.select("n_lines", "indexed_lines", "titles", "tokens", "terms", "postings")
 
 

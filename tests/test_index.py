@@ -228,3 +228,10 @@ def test_titles_per_term_need_no_counts(spark):
     counted = sorted(I.document_frequency(I.term_frequency(lines)).collect())
     assert counted == sorted(I.titles_per_term(lines).collect())
     assert counted == sorted(I.titles_per_term(lines, bucket_lines=5).collect())
+
+
+def test_summary_stores_no_postings(spark, monkeypatch):
+    stored, write = [], I.storage.materialize
+    monkeypatch.setattr(I.storage, "materialize", lambda s, df, name: stored.append(df.columns) or write(s, df, name))
+    assert tuple(I.index_summary(lines_df(spark, CORPUS)).first()) == (5, 4, 3, 13, 7, 10)
+    assert not any("term" in columns for columns in stored)
