@@ -8,6 +8,7 @@ import pytest
 
 from linkdex.operators.spelling import spelling_suggestions
 from linkdex.plans import tables as TB
+from linkdex.sources import storage
 from tests.conftest import assert_same_rows
 
 
@@ -57,3 +58,10 @@ def test_words_of_every_length(spark):
         spark.createDataFrame(list(terms.items()), "term string, df bigint"),
     )
     assert_same_rows(got.collect(), model(words, terms.items()))
+
+
+def test_no_postings_are_stored(spark, data_dir, monkeypatch):
+    stored, write = [], storage.materialize
+    monkeypatch.setattr(storage, "materialize", lambda s, df, name: stored.append(df.columns) or write(s, df, name))
+    TB.spelling_suggestions(spark, f"{data_dir}/sf0.001")
+    assert ["term", "df"] in stored and not any({"term", "title"} <= set(columns) for columns in stored)
