@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from linkdex.sources import storage
 # each half round; scaling them now and then keeps them in range.
 SCALED_EVERY = 3
 
+# Links whose neighbours a single task finds.
+TASK_LINKS = 100_000
+
 
 def clicks_to_target(pages: DataFrame, edges: DataFrame, target: str) -> DataFrame:
     """(page, clicks, next_page): the fewest clicks from each of ``pages`` to
@@ -83,6 +88,18 @@ def hubs_and_authorities(edges: DataFrame, rounds: int = 10) -> DataFrame:
     return hubs.withColumnRenamed("rank", "hub").join(authorities.withColumnRenamed("rank", "authority"), "node")
 
 
+def names_nearby(links: DataFrame, reach: int) -> DataFrame:
+    """(src, dst, other): each link with the names of the ``reach`` links after it.
+
+    A link becomes up to ``reach`` rows, so the number of tasks follows the
+    number of links, and each task holds the rows of its own pages only.
+    """
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / TASK_LINKS))
+    following = Window.partitionBy("src").orderBy("pos").rowsBetween(1, reach)
+    near = links.repartition(tasks, "src").withColumn("others", F.collect_set("dst").over(following))
+    return near.select("src", "dst", F.explode("others").alias("other"))
+
+
 def related_pages(links: DataFrame, k: int = 10, reach: int = 10, min_pages: int = 2) -> DataFrame:
     """(page, pos, related, pages, score): the ``k`` names most often linked
     close to each name.
@@ -96,11 +113,9 @@ def related_pages(links: DataFrame, k: int = 10, reach: int = 10, min_pages: int
     """
     spark = links.sparkSession
     links = storage.materialize(spark, links, "resolved-links")
-    following = Window.partitionBy("src").orderBy("pos").rowsBetween(1, reach)
-    near = links.withColumn("others", F.collect_set("dst").over(following))
-    near = near.select("src", "dst", F.explode("others").alias("other"))
     pairs = (
-        near.filter("dst != other")
+        names_nearby(links, reach)
+        .filter("dst != other")
         .select("src", F.least("dst", "other").alias("a"), F.greatest("dst", "other").alias("b"))
         .distinct()
         .groupBy("a", "b")

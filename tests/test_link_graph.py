@@ -8,6 +8,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from linkdex.operators import link_graph as LG
 from linkdex.operators import link_paths as LP
@@ -211,3 +212,10 @@ def test_no_links(spark):
     edges = spark.createDataFrame([("a", "a")], "src string, dst string")
     assert LP.hubs_and_authorities(edges).collect() == []
     assert LP.related_pages(spark.createDataFrame([], "src string, pos int, dst string")).collect() == []
+
+
+def test_tasks_follow_the_number_of_links(spark, monkeypatch):
+    monkeypatch.setattr(LP, "TASK_LINKS", 5)
+    links = spark.createDataFrame([(f"p{i % 50}", i, f"n{i % 7}") for i in range(500)], "src string, pos int, dst string")
+    near = LP.names_nearby(links, 10)
+    assert near.select(F.spark_partition_id()).distinct().count() > 30
