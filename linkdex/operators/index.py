@@ -14,9 +14,8 @@ Scale notes: a page text is far smaller than its postings, so texts are
 brought together by title and counted where they arrive; no posting is shuffled
 for tf.  A title with very many lines is dealt over several tasks, whose counts
 are then added.  df is a count over the tf rows with partial aggregation.  The
-IDF table has a row per term and is broadcast while it is small.  Beyond that,
-tf and IDF are joined by term, and the postings of common terms ('.', ',',
-'the') are spread over many tasks (see ``linkdex.session.hot_keys``).
+IDF table has a row per term; its most common terms, which have nearly all
+postings, are broadcast, so that only the postings of rare terms are shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from linkdex import session as S
 from linkdex.functions import text as T
@@ -139,24 +139,40 @@ def inverse_doc_frequency(dump_lines: DataFrame, n: int | None = None) -> DataFr
     return titles_per_term(dump_lines).withColumn("idf", idf_column(n))
 
 
+def _least_common_df(dfs: DataFrame, most: int) -> int | None:
+    """The least df so that at most ``most`` terms have that df or more."""
+    # A row for each df that occurs, which are few.
+    sizes = dfs.groupBy("df").agg(F.count(F.lit(1)).alias("terms"))
+    so_far = F.sum("terms").over(Window.orderBy(F.desc("df")))
+    return sizes.select("df", so_far.alias("so_far")).filter(F.col("so_far") <= most).agg(F.min("df")).first()[0]
+
+
 def tfidf_weights(tf: DataFrame, n: int, bucket_rows: int = S.HOT_KEY_ROWS) -> DataFrame:
     """Join each posting with its term's IDF: (term, title, tfidf).
 
-    The IDF table is broadcast while it is small, and the postings stay where
-    they are.  A larger one is joined by term.  df is exactly the number of tf
-    rows of a term, so the hot-term list comes from the df table itself: terms
-    whose postings exceed one task's budget are salted by title on the tf side
-    and replicated on the idf side.
+    The IDF of the most common terms is broadcast, as many as a broadcast may
+    hold, and their postings stay where they are.  All other terms are rare, so
+    only few postings are shuffled to be joined by term.  df is exactly the
+    number of tf rows of a term, so the hot-term list comes from the df table
+    itself: should terms of this rest have more postings than one task's budget,
+    they are salted by title on the tf side and replicated on the idf side.
     """
     dfs = storage.materialize(tf.sparkSession, document_frequency(tf), "document-frequency")
     idf = dfs.withColumn("idf", idf_column(n))
+    weighted = ["term", "title", (F.col("wf") * F.col("idf")).alias("tfidf")]
     if dfs.count() <= S.BROADCAST_MAX_ROWS:
-        joined = tf.join(F.broadcast(idf), "term")
-    else:
-        hot = S.hot_keys(dfs, "term", "df", bucket_rows=bucket_rows)
-        postings = S.salt_big_side(tf, "term", hot, spread=["title"])
-        joined = postings.join(S.salt_small_side(idf, "term", hot), ["term", "salt"])
-    return joined.select("term", "title", (F.col("wf") * F.col("idf")).alias("tfidf"))
+        return tf.join(F.broadcast(idf), "term").select(*weighted)
+    least = _least_common_df(dfs, S.BROADCAST_MAX_ROWS)
+    common = None
+    if least is not None:
+        sent = F.broadcast(idf.filter(F.col("df") >= least))
+        common = tf.join(sent, "term").select(*weighted)
+        tf = tf.join(sent.select("term"), "term", "left_anti")
+        dfs, idf = dfs.filter(F.col("df") < least), idf.filter(F.col("df") < least)
+    hot = S.hot_keys(dfs, "term", "df", bucket_rows=bucket_rows)
+    postings = S.salt_big_side(tf, "term", hot, spread=["title"])
+    rare = postings.join(S.salt_small_side(idf, "term", hot), ["term", "salt"]).select(*weighted)
+    return rare if common is None else common.unionByName(rare)
 
 
 def build_index(dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> DataFrame:
@@ -165,7 +181,7 @@ def build_index(dump_lines: DataFrame, bucket_rows: int = S.HOT_KEY_ROWS) -> Dat
     The term-frequency table is written once below the checkpoint root: the
     hot-term check, df and the final join all read it, so the bodies are
     tokenized a single time.  Each task writes its titles' postings in term
-    order, which the index keeps while the IDF table is broadcast.
+    order, which the index keeps for all but rare terms.
     """
     spark = dump_lines.sparkSession
     n = C.count_documents(dump_lines).first()["n"]

@@ -167,6 +167,20 @@ def test_large_idf_tables_are_joined_by_term(spark, index, monkeypatch):
     assert salted == pytest.approx(weights(index), rel=1e-15)
 
 
+def test_only_rare_terms_are_joined_by_term(spark, index, monkeypatch):
+    moved, salt = [], S.salt_big_side
+
+    def counted(df, key, *rest, **named):
+        moved.extend(r.term for r in df.collect() if key == "term")
+        return salt(df, key, *rest, **named)
+
+    monkeypatch.setattr(S, "salt_big_side", counted)
+    monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 3)
+    got = weights(I.build_index(lines_df(spark, CORPUS)))
+    assert got == pytest.approx(weights(index), rel=1e-15)
+    assert moved and not {"dog", "fish"} & set(moved)
+
+
 def test_terms_are_counted_where_texts_arrive(spark):
     # Made-up pages: one title has most of the lines, and all are delivered twice.
     lines = lines_df(spark, [page("Hot" if i % 4 else f"T{i}", f"dog dog cat{i % 3}") for i in range(40)])
