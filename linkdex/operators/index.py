@@ -39,6 +39,9 @@ HOT_TITLE_LINES = 1_000
 # Characters of page lines whose terms a single task counts.
 TASK_CHARS = 8_000_000
 
+# Postings that a single task brings together by term.
+TASK_POSTINGS = 500_000
+
 
 def indexed_lines(dump_lines: DataFrame) -> DataFrame:
     """(dump_file, line_no, title, body) of distinct lines with a literal title
@@ -200,10 +203,7 @@ def posting_lists(tf: DataFrame, terms: list[str] | None = None) -> DataFrame:
     """
     if terms is not None:
         tf = tf.filter(F.col("term").isin(list(terms)))
-    grouped = tf.groupBy("term").agg(
-        F.sort_array(F.collect_list(F.struct("title", "wf"))).alias("postings")
-    )
-    return grouped
+    return _listed(tf, ["term"])
 
 
 def posting_chunks(tf: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
@@ -214,10 +214,24 @@ def posting_chunks(tf: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     Postings are ordered by title within a chunk.
     """
     hot = S.hot_keys(document_frequency(tf), "term", "df", bucket_rows=chunk_rows)
+    if hot is None:
+        # A constant chunk as a key would make the postings move twice.
+        return _listed(tf, ["term"]).select("term", F.lit(0).alias("chunk"), "postings")
     dealt = S.salt_big_side(tf, "term", hot, spread=["title"])
-    return dealt.groupBy("term", F.col("salt").alias("chunk")).agg(
-        F.sort_array(F.collect_list(F.struct("title", "wf"))).alias("postings")
-    )
+    return _listed(dealt.withColumnRenamed("salt", "chunk"), ["term", "chunk"])
+
+
+def _listed(tf: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``postings``, the (title, wf) of each key in order.
+
+    Lists are begun only where all postings of a key arrive.  Begun before the
+    shuffle, they would hardly be shorter, and each task would have to sort all
+    that it has read.  The number of tasks follows the postings, so that each
+    lists its own in memory.  ``tf`` is read twice and should be stored.
+    """
+    tasks = max(tf.sparkSession.sparkContext.defaultParallelism, math.ceil(tf.count() / TASK_POSTINGS))
+    dealt = tf.select(*keys, "title", "wf").repartition(tasks, *keys)
+    return dealt.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("title", "wf"))).alias("postings"))
 
 
 def index_summary(dump_lines: DataFrame) -> DataFrame:

@@ -119,6 +119,15 @@ def test_posting_chunks_hold_every_posting_once(spark):
     assert got == sorted((r.term, r.title, r.wf) for r in tf.collect())
 
 
+@pytest.mark.parametrize("invert", [I.posting_lists, I.posting_chunks])
+def test_lists_begin_where_postings_arrive(spark, invert):
+    tf = spark.createDataFrame([("dog", "A", 1.0), ("dog", "B", 1.0), ("cat", "A", 1.0)], "term string, title string, wf double")
+    rows = invert(tf)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "collect_list" not in plan[plan.index("Exchange") :]
+    assert sorted((r.term, len(r.postings)) for r in rows.collect()) == [("cat", 1), ("dog", 2)]
+
+
 def test_common_words_are_answered_from_heavy_postings(spark, monkeypatch):
     # Made-up pages: all hold both words, few hold them often.
     lines = [page(f"T{i:03}", "dog cat " + "dog " * (i % 50 == 0) * 9 + "cat " * (i % 60 == 0) * 9) for i in range(300)]
