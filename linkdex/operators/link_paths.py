@@ -20,7 +20,7 @@ SCALED_EVERY = 3
 TASK_LINKS = 100_000
 
 
-def clicks_to_target(pages: DataFrame, edges: DataFrame, target: str) -> DataFrame:
+def clicks_to_target(pages: DataFrame, edges: DataFrame, target: str | int | None) -> DataFrame:
     """(page, clicks, next_page): the fewest clicks from each of ``pages`` to
     ``target``, and the page to click first.
 
@@ -28,7 +28,8 @@ def clicks_to_target(pages: DataFrame, edges: DataFrame, target: str) -> DataFra
     round reaches no new page.  A round shuffles the pages found last to meet
     the edges, which stay in place.  Of several first clicks that are equally
     short, the first in code-point order is given.  Clicks are null where no
-    path exists; the target itself has 0 and no next page.
+    path exists; the target itself has 0 and no next page.  Pages are given by
+    name or by number.
     """
     spark = edges.sparkSession
     backwards = edges.filter("src != dst").select(
@@ -36,13 +37,15 @@ def clicks_to_target(pages: DataFrame, edges: DataFrame, target: str) -> DataFra
     )
     steps = RK.prepare_weights(spark, backwards, backwards.select(F.col("src").alias("node")).limit(0))
     found_dir = S.scratch_dir(spark, "clicks")
-    schema = "node string, next_page string, clicks int"
-    found = spark.createDataFrame([(target, None)], "node string, next_page string")
+    kind = pages.schema["page"].dataType.simpleString()
+    pair = f"node {kind}, next_page {kind}"
+    schema = f"{pair}, clicks int"
+    found = spark.createDataFrame([(target, None)], pair)
     clicks = 0
     while True:
         path = f"{found_dir}/clicks={clicks}"
         storage.write_table(found, path)
-        latest = spark.read.schema("node string, next_page string").parquet(path)
+        latest = spark.read.schema(pair).parquet(path)
         if latest.isEmpty():
             break
         reached = spark.read.schema(schema).parquet(found_dir)

@@ -77,10 +77,18 @@ def strongly_connected_pages(pages: DataFrame, edges: DataFrame) -> DataFrame:
     lead from the page to the core, ``from_core`` whether they lead back.
     """
     spark = edges.sparkSession
+    # Pages are numbered in the order of their names, so that all rounds move
+    # and store numbers only.
+    names = pages.select("page").orderBy("page").withColumn("number", F.monotonically_increasing_id())
+    names = storage.materialize(spark, names, "page-numbers")
+    pages, edges = names.select(F.col("number").alias("page")), edges.select("src", "dst")
+    for end in ("src", "dst"):
+        edges = S.lookup_join(edges, names.toDF(end, "number"), end, "inner").drop(end).withColumnRenamed("number", end)
+    edges = storage.materialize(spark, edges, "numbered-links")
     groups = storage.materialize(spark, strong_groups(pages, edges), "strong-groups")
     sizes = storage.materialize(spark, groups.groupBy("group_page").agg(F.count("page").alias("size")), "group-sizes")
     largest = sizes.orderBy(F.desc("size"), F.asc("group_page")).first()
-    core = largest["group_page"] if largest else ""
+    core = largest["group_page"] if largest else None
     # Links between groups are all that is left to follow.
     by_src, by_dst = groups.toDF("src", "from"), groups.toDF("dst", "to")
     between = S.lookup_join(S.lookup_join(edges.select("src", "dst"), by_src, "src", "inner"), by_dst, "dst", "inner")
@@ -89,5 +97,8 @@ def strongly_connected_pages(pages: DataFrame, edges: DataFrame) -> DataFrame:
     for name, links in (("to_core", between.toDF("src", "dst")), ("from_core", between.select("to", "from").toDF("src", "dst"))):
         reached = LP.clicks_to_target(places, links, core).select("page", F.col("clicks").isNotNull().alias(name))
         places = places.join(reached, "page")
-    out = S.lookup_join(groups, places.withColumnRenamed("page", "group_page"), "group_page", "inner")
+    places = places.join(names.toDF("group_name", "page"), "page").withColumnRenamed("page", "group_page")
+    out = S.lookup_join(groups, storage.materialize(spark, places, "group-places"), "group_page", "inner")
+    out = out.drop("group_page").withColumnRenamed("group_name", "group_page").withColumnRenamed("page", "number")
+    out = out.join(names, "number")
     return out.select("page", "group_page", "size", "to_core", "from_core")

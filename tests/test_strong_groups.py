@@ -62,3 +62,12 @@ def test_groups_of_a_dump(spark, data_dir):
     edges = [(r.src, r.dst) for r in TB.resolved_link_graph(spark, folder).filter("dst_exists").collect()]
     got = TB.strongly_connected_pages(spark, folder).collect()
     assert_same_rows(got, expected([r.page for r in got], edges))
+
+
+def test_rounds_move_no_names(spark, monkeypatch):
+    stored, write = [], SG.storage.materialize
+    monkeypatch.setattr(SG.storage, "materialize", lambda s, df, name: stored.append((name, df.dtypes)) or write(s, df, name))
+    edges = [("b", "a"), ("a", "b"), ("b", "c")]
+    assert_same_rows(grouped(spark, ["b", "a", "c"], edges), expected(["b", "a", "c"], edges))
+    rounds = [dtypes for name, dtypes in stored if name in ("first-ends", "open-links")]
+    assert rounds and not any(kind == "string" for dtypes in rounds for _, kind in dtypes)
