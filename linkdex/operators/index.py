Add up only the term counts of titles in several micro-batches

Symptom: stream_index_refresh moved and held every stored term count each time the index was read.
Evidence: Over 0.10 GB, one step read 18.4 million counts, held up to 268 MB a task to add them before the shuffle, shuffled 371 MB and found nothing to add. With larger input files per task, this is where tasks run out of memory and spill.
Fix: A micro-batch has each term of a title once, so only titles that came in several are added up, after the shuffle and in tasks whose number follows the counts. All others are read as they were written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3139 -> 1830 s, shuffle 8.50 -> 3.35 GB, spill 4.81 -> 0.00 GB, read 14.72 -> 10.48 GB, longest task 93 -> 22 s, peak JVM execution memory of a task 885 -> 168 MB; at 6 GB of input CPU 16275 -> 7872 s, shuffle 51.26 -> 20.06 GB, spill 29.02 -> 0.00 GB, read 88.31 -> 63.60 GB, longest task 90 -> 41 s, peak JVM execution memory of a task 1913 -> 168 MB; with hot keys, at 1 GB of input CPU 2472 -> 1673 s, shuffle 8.50 -> 3.55 GB, spill 4.84 -> 0.00 GB, read 14.72 -> 10.62 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 868 -> 168 MB.

@@ -118,6 +118,18 @@ def term_frequency(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
 
+def add_counts(tf: DataFrame, postings: int) -> DataFrame:
+    """(term, title, tf) of ``postings`` counts, those of the same term and title added.
+
+    Few counts have a partner, so none are added before the shuffle: a task
+    would hold all that it has read and send hardly less.  The number of tasks
+    follows the postings, so that each adds its own in memory.
+    """
+    tasks = max(tf.sparkSession.sparkContext.defaultParallelism, math.ceil(postings / TASK_POSTINGS))
+    dealt = tf.select("term", "title", "tf").repartition(tasks, "term", "title")
+    return dealt.groupBy("term", "title").agg(F.sum("tf").cast("long").alias("tf"))
+
+
 def titles_per_term(dump_lines: DataFrame, bucket_lines: int = HOT_TITLE_LINES) -> DataFrame:
     """(term, df) of the dump: ``document_frequency`` without counting how often
     a title uses a term."""

@@ -183,11 +183,28 @@ def stream_term_frequency(
 
 
 def read_term_frequency(spark: SparkSession, out_dir: str, last_batch: int | None = None) -> DataFrame:
-    """Term counts per title over all batches, or those up to ``last_batch``."""
+    """Term counts per title over all batches, or those up to ``last_batch``.
+
+    A batch has each term of a title once, so only titles that came in several
+    batches have counts to add.  All others are read as they were written.
+    """
     deltas = read_batches(spark, out_dir, "term string, title string, tf bigint")
     if last_batch is not None:
         deltas = deltas.filter(F.col("batch_id") <= last_batch)
-    tf = deltas.groupBy("term", "title").agg(F.sum("tf").cast("long").alias("tf"))
+    titles = deltas.groupBy("title").agg(
+        F.count(F.lit(1)).alias("postings"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last")
+    )
+    again = storage.materialize(spark, titles.filter("first < last").select("title", "postings"), "returning-titles")
+    count, postings = again.agg(F.count(F.lit(1)), F.sum("postings")).first()
+    deltas = deltas.select("term", "title", "tf")
+    if count == 0:
+        tf = deltas
+    elif count <= S.BROADCAST_MAX_ROWS:
+        sent = F.broadcast(again.select("title"))
+        added = I.add_counts(deltas.join(sent, "title", "left_semi"), postings)
+        tf = deltas.join(sent, "title", "left_anti").select("term", "title", "tf").unionByName(added)
+    else:
+        tf = I.add_counts(deltas, deltas.count())
     return tf.withColumn("wf", F.lit(1.0) + F.log10("tf"))
 
 

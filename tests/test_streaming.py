@@ -78,6 +78,42 @@ def test_index_refresh_follows_growing_n(spark, data_dir):
     assert_same_rows(ST.read_latest_index(spark, out).collect(), I.build_index(src).collect())
 
 
+def test_only_titles_of_several_batches_are_added_up(spark, monkeypatch):
+    # Made-up counts: title A came in two batches, the others in one.
+    batches = [
+        [("dog", "A", 1), ("cat", "A", 2), ("dog", "B", 1)],
+        [("dog", "A", 3), ("fish", "A", 1), ("dog", "", 5), ("", "C", 1)],
+        [],
+    ]
+    out = S.scratch_dir(spark, "stream-tf-batches")
+    for n, rows in enumerate(batches):
+        ST.write_batch(spark.createDataFrame(rows, "term string, title string, tf bigint"), out, n)
+    moved, add = [], I.add_counts
+
+    def counted(tf, postings):
+        moved.append(sorted(r.title for r in tf.collect()))
+        assert len(moved[-1]) == postings
+        return add(tf, postings)
+
+    def read(last_batch=None):
+        return sorted((r.term, r.title, r.tf) for r in ST.read_term_frequency(spark, out, last_batch).collect())
+
+    monkeypatch.setattr(I, "add_counts", counted)
+    total = [("", "C", 1), ("cat", "A", 2), ("dog", "", 5), ("dog", "A", 4), ("dog", "B", 1), ("fish", "A", 1)]
+    assert read() == total and moved == [["A"] * 4]
+    assert read(last_batch=0) == sorted(batches[0]) and len(moved) == 1
+    monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
+    assert read() == total and len(moved[-1]) == 7
+
+
+def test_counts_are_added_after_the_shuffle(spark):
+    tf = spark.createDataFrame([("dog", "A", 1), ("dog", "A", 2)], "term string, title string, tf bigint")
+    added = I.add_counts(tf, 2)
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "sum(" not in plan[plan.index("Exchange") :]
+    assert [tuple(r) for r in added.collect()] == [("dog", "A", 3)]
+
+
 def test_rank_refresh_after_restart(spark, data_dir):
     src, folder, _, redelivered = landing(spark, data_dir)
     out = S.scratch_dir(spark, "stream-rank")
