Count the terms of half as much text in each task

Symptom: stream_term_frequency has tasks that need much memory to count terms while the micro-batch itself is kept in memory, so they are the next to spill.
Evidence: Over 0.10 GB, the step that counts terms held up to 218 MB a task; the other three largest steps held at most 17 MB.
Fix: A task now counts 4 million characters of text instead of 8 million. The number of tasks still follows the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2317 -> 1500 s, shuffle 8.45 -> 3.32 GB, spill 4.82 -> 0.00 GB, read 6.06 -> 6.73 GB, longest task 75 -> 10 s, peak JVM execution memory of a task 851 -> 168 MB; at 6 GB of input CPU 10954 -> 7227 s, shuffle 50.93 -> 19.86 GB, spill 29.42 -> 0.00 GB, read 36.46 -> 40.49 GB, longest task 65 -> 10 s, peak JVM execution memory of a task 1409 -> 168 MB; with hot keys, at 1 GB of input CPU 2212 -> 1540 s, shuffle 8.46 -> 3.52 GB, spill 4.84 -> 0.00 GB, read 6.07 -> 6.74 GB, longest task 66 -> 11 s, peak JVM execution memory of a task 868 -> 168 MB.

@@ -36,8 +36,9 @@ from linkdex.sources import storage
 # Lines of one title whose terms a single task counts.
 HOT_TITLE_LINES = 1_000
 
-# Characters of page lines whose terms a single task counts.
-TASK_CHARS = 8_000_000
+# Characters of page lines whose terms a single task counts.  A count may hold
+# some 30 bytes for each, next to a micro-batch that is kept in memory.
+TASK_CHARS = 4_000_000
 
 # Postings that a single task brings together by term.
 TASK_POSTINGS = 500_000

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,6 +204,17 @@ def test_terms_are_counted_where_texts_arrive(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_task_counts_few_megabytes_of_text(spark):
+    # Made-up pages, each one long word.
+    cores = spark.sparkContext.defaultParallelism
+    word = F.rpad(F.col("id").cast("string"), 4_000_000, "x")
+    line = F.concat(F.lit("<title>"), "id", F.lit("</title><text>"), word, F.lit("</text>"))
+    lines = spark.range(cores + 1).select(F.lit("f").alias("dump_file"), F.col("id").alias("line_no"), line.alias("line"))
+    plan = I.term_frequency(lines)._jdf.queryExecution().executedPlan().toString()
+    tasks = int(re.search(r"hashpartitioning\(title#\d+, (\d+)\)", plan)[1])
+    assert tasks > cores
+
+
 def test_titles_are_listed_without_their_texts(spark):
     titles = I.indexed_lines(lines_df(spark, CORPUS)).select("title").distinct()
     assert "first(body" not in titles._jdf.queryExecution().executedPlan().toString()
